@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailypanel.plans import analysis, feed_reports, marts, staging, summaries, views
+from dailypanel.plans import analysis, build, feed_reports, marts, staging, summaries, views
 from dailypanel.plans.panel import Panel
 from dailypanel.schemas import CASE_FEED_FIELDS, VACCINATION_FEED_FIELDS
 from dailypanel.sources.feed_csv import audit_feed_files, land_feed_lines
+from dailypanel.sources.storage import fresh_folder, range_read, replace_table
 from dailypanel.sources.tables import (
     conform_lookup,
     read_case_reports,
@@ -320,3 +321,70 @@ def busiest_code(staged_cases: DataFrame) -> str:
         .first()
     )
     return top["iso_code"]
+
+
+# Build, publish and stored reads ---------------------------------------------
+
+# Date range read back from the stored trends by the range-read job.
+RANGE_READ_START = "2022-01-01"
+RANGE_READ_END = "2022-03-31"
+
+
+def build_all_datasets(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Build, check, store and publish all nine datasets; report rows and stores.
+
+    ``out`` is the folder of the stored marts; by default a fresh folder under
+    the session's checkpoint folder.
+    """
+    out = out or fresh_folder(spark, "build")
+    built = build.build(
+        read_case_reports(spark, data_dir),
+        read_vaccination_reports(spark, data_dir),
+        read_country_lookup(spark, data_dir),
+        out,
+    )
+    return build.build_report(built)
+
+
+def rerun_build_after_stop(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Stop a build after its first stored mart, then run it again to the end.
+
+    The second run replaces every mart atomically, so the stored marts end as
+    one uninterrupted run leaves them; the report is the completed run's.
+    """
+    out = out or fresh_folder(spark, "build")
+    raw = (
+        read_case_reports(spark, data_dir),
+        read_vaccination_reports(spark, data_dir),
+        read_country_lookup(spark, data_dir),
+    )
+    try:
+        build.build(*raw, out, stop_after="daily_trends")
+    except build.BuildStopped:
+        pass
+    return build.build_report(build.build(*raw, out))
+
+
+def publish_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the nine datasets as SQL views; report each view's row count."""
+    return build.publish_sql_views(_panel(spark, data_dir))
+
+
+def trend_range_read(
+    spark: SparkSession,
+    data_dir: str,
+    code: str | None = None,
+    start: str = RANGE_READ_START,
+    end: str = RANGE_READ_END,
+) -> DataFrame:
+    """One country's date range read from the trends mart stored clustered.
+
+    The mart is stored range-partitioned and sorted by code and date, so the
+    pushed-down filter skips files and row groups outside the range.  Without
+    ``code`` the country with the most staged rows is read.
+    """
+    p = _panel(spark, data_dir)
+    path = fresh_folder(spark, "trends")
+    replace_table(p.trends, path, cluster_by=["iso_code", "report_date"])
+    wanted = (code if code is not None else busiest_code(p.staged_cases)).strip().upper()
+    return range_read(spark, path, "iso_code", "report_date", wanted, start, end)
