@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailypanel.plans import analysis, build, feed_reports, marts, staging, summaries, views
+from dailypanel.plans import analysis, build, feed_reports, incremental, marts, staging, summaries, views
 from dailypanel.plans.panel import Panel
 from dailypanel.schemas import CASE_FEED_FIELDS, VACCINATION_FEED_FIELDS
 from dailypanel.sources.feed_csv import audit_feed_files, land_feed_lines
@@ -388,3 +388,29 @@ def trend_range_read(
     replace_table(p.trends, path, cluster_by=["iso_code", "report_date"])
     wanted = (code if code is not None else busiest_code(p.staged_cases)).strip().upper()
     return range_read(spark, path, "iso_code", "report_date", wanted, start, end)
+
+
+# Incremental maintenance -----------------------------------------------------
+
+
+def incremental_trend_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Stored trends built from deliveries before the median load time, then upserted.
+
+    The remaining deliveries arrive as ``batches`` batches in load-time order;
+    the result equals the trends of a full rebuild.
+    """
+    root = fresh_folder(spark, "incremental-trends")
+    return incremental.incremental_trends(spark, read_case_reports(spark, data_dir), root, batches)
+
+
+def incremental_summary_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Stored country summary built before the median case load time, then upserted."""
+    root = fresh_folder(spark, "incremental-summary")
+    return incremental.incremental_summary(
+        spark,
+        read_case_reports(spark, data_dir),
+        read_vaccination_reports(spark, data_dir),
+        conform_lookup(read_country_lookup(spark, data_dir)),
+        root,
+        batches,
+    )

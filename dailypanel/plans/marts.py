@@ -91,14 +91,13 @@ def final_cast(df: DataFrame, columns: list[str], types: dict) -> DataFrame:
     return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in columns])
 
 
-def trend_rows(staged_cases: DataFrame) -> DataFrame:
-    """Daily trends before the final cast.
+def entity_trends(staged_cases: DataFrame) -> DataFrame:
+    """Daily trend columns that depend on one country only (all but the rank).
 
     Rows without a continent are left out and missing counts count as 0.
     Per country, in date order and counting rows: 7-row rolling means rounded
-    to 1 place, running totals and the change from the previous row.  Then,
-    across countries, each day's rank by new cases.  The entity windows share
-    one partitioning by country; the rank adds one shuffle by date.
+    to 1 place, running totals and the change from the previous row.  All
+    windows share one partitioning by country, so they cost one shuffle.
     """
     base = require_attribute(staged_cases, "continent").select(
         KEY,
@@ -112,8 +111,16 @@ def trend_rows(staged_cases: DataFrame) -> DataFrame:
         rows=ROLLING_ROWS, places=1,
     )
     df = running_total(df, KEY, DATE, {"cumulative_cases": "new_cases", "cumulative_deaths": "new_deaths"})
-    df = delta_vs_previous(df, KEY, DATE, "new_cases", "cases_vs_prev_day", default=0)
-    df = rank_within(df, DATE, "new_cases", "daily_rank")
+    return delta_vs_previous(df, KEY, DATE, "new_cases", "cases_vs_prev_day", default=0)
+
+
+def trend_rows(staged_cases: DataFrame) -> DataFrame:
+    """Daily trends before the final cast: :func:`entity_trends` plus the rank.
+
+    The rank compares countries on the same date, so it adds one shuffle by
+    date after the per-country windows.
+    """
+    df = rank_within(entity_trends(staged_cases), DATE, "new_cases", "daily_rank")
     return df.select(*TREND_COLUMNS)
 
 
