@@ -92,7 +92,9 @@ def winning_deliveries(raw: DataFrame, fields: list[str], exclude: list[str] | N
 
     Returns ``_code``, ``_date``, ``loaded_at`` and the raw fields.
     """
-    valid = classify_rows(raw, exclude).where(F.col(REASON).isNull())
+    valid = classify_rows(raw, exclude).where(
+        F.col(REASON).isNull() & F.col(CODE).isNotNull() & F.col(DATE).isNotNull()
+    )
     return latest_per_key(valid, [CODE, DATE], [LOAD_TIME, *fields])
 
 
