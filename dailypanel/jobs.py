@@ -312,6 +312,22 @@ def coverage_tier_as_of_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.coverage_tier_as_of_date(p.trends, p.staged_vaccinations)
 
 
+def wave_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per surge onset: peak rolling mean before the next onset and days to reach it."""
+    return analysis.wave_peaks(_panel(spark, data_dir).trends)
+
+
+def reporting_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country: share of calendar days reported and the longest silence."""
+    return analysis.reporting_regularity(_panel(spark, data_dir).trends)
+
+
+def continent_rolling_fatality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per continent and date: case fatality rate over its latest 28 report dates."""
+    trend = analysis.continent_daily_trend(_panel(spark, data_dir).staged_cases)
+    return analysis.continent_rolling_fatality(trend)
+
+
 def busiest_code(staged_cases: DataFrame) -> str:
     """The code with the most staged rows (ties: smallest code)."""
     top = (

@@ -23,6 +23,7 @@ from dailypanel.functions.arithmetic import (
 )
 from dailypanel.functions.parsing import is_blank
 from dailypanel.operators.ordering import top_k_per_group
+from dailypanel.plans.marts import flag_onsets
 from dailypanel.operators.windows import series, streaks
 from dailypanel.schemas import CUMULATIVE_VACCINATION_COLUMNS
 
@@ -414,3 +415,74 @@ def coverage_tier_as_of_date(trends: DataFrame, staged_vaccinations: DataFrame)
         F.col("_known").getField("v").alias("pct_fully_vaccinated_as_of"),
     )
     return out.withColumn("vacc_tier", coverage_tier("pct_fully_vaccinated_as_of"))
+
+
+def wave_peaks(trends: DataFrame) -> DataFrame:
+    """Per surge onset: the highest rolling mean before the next onset and when.
+
+    Each trend row belongs to the latest onset at or before it (a running
+    count of onset flags), so one window pass and one aggregation give every
+    wave's peak without joining rows to waves.  ``days_to_peak`` counts
+    calendar days from the onset to the first day at the peak.
+    """
+    flagged = flag_onsets(trends)
+    running_onsets = F.sum(F.col("_onset").cast("int")).over(
+        series(KEY, DATE).rowsBetween(Window.unboundedPreceding, 0)
+    )
+    rows = flagged.withColumn("wave_number", running_onsets.cast("bigint")).where(F.col("wave_number") >= 1)
+    peaks = rows.groupBy(KEY, "wave_number").agg(
+        F.min(DATE).alias("wave_start_date"),
+        F.max("cases_7day_avg").alias("peak_7day_avg"),
+        F.min_by(DATE, F.struct(F.negative("cases_7day_avg"), F.col(DATE))).alias("peak_date"),
+        F.count(F.lit(1)).alias("reports_in_wave"),
+    )
+    return peaks.select(
+        KEY,
+        "wave_number",
+        "wave_start_date",
+        "peak_7day_avg",
+        "peak_date",
+        F.datediff("peak_date", "wave_start_date").cast("bigint").alias("days_to_peak"),
+        "reports_in_wave",
+    )
+
+
+def reporting_regularity(trends: DataFrame) -> DataFrame:
+    """Per country: reported share of its calendar span and its longest silence.
+
+    ``coverage_pct`` is 100 * days reported / calendar days from first to last
+    report, to 1 place; ``longest_silence_days`` is the most consecutive missing
+    days between two reports (0 without gaps).
+    """
+    prev = F.lag(DATE, 1).over(series(KEY, DATE))
+    gaps = trends.select(KEY, DATE).withColumn("_missing", F.datediff(F.col(DATE), prev) - 1)
+    per_code = gaps.groupBy(KEY).agg(
+        F.min(DATE).alias("first_report"),
+        F.max(DATE).alias("last_report"),
+        F.count(F.lit(1)).alias("days_reported"),
+        F.coalesce(F.max("_missing"), F.lit(0)).cast("bigint").alias("longest_silence_days"),
+    )
+    span = (F.datediff("last_report", "first_report") + 1).cast("bigint")
+    return per_code.select(
+        KEY,
+        "first_report",
+        "last_report",
+        "days_reported",
+        span.alias("calendar_days"),
+        integer_ratio("days_reported", span, 100, 1).cast(DecimalType(10, 1)).alias("coverage_pct"),
+        "longest_silence_days",
+    )
+
+
+def continent_rolling_fatality(continent_trend: DataFrame, rows: int = 28) -> DataFrame:
+    """Per continent and date: case fatality rate over its latest ``rows`` report dates."""
+    f = series("continent", DATE).rowsBetween(-(rows - 1), 0)
+    df = continent_trend.select(
+        "continent",
+        DATE,
+        F.sum("new_cases").over(f).alias("cases_28"),
+        F.sum("new_deaths").over(f).alias("deaths_28"),
+    )
+    return df.withColumn(
+        "rolling_cfr", integer_ratio("deaths_28", "cases_28", 100, 3).cast(DecimalType(20, 3))
+    )

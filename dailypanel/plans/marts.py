@@ -171,6 +171,18 @@ def country_summary(
     return final_cast(rows, SUMMARY_COLUMNS, SUMMARY_TYPES)
 
 
+def flag_onsets(trends: DataFrame) -> DataFrame:
+    """Trend rows with a non-NULL mean, their ``baseline_avg`` and an ``_onset`` flag."""
+    base = trends.where(F.col("cases_7day_avg").isNotNull()).select(
+        KEY, "location", DATE, "cases_7day_avg"
+    )
+    df = trailing_min(
+        base, KEY, DATE, "cases_7day_avg", "baseline_avg",
+        far=BASELINE_FAR_ROWS, near=BASELINE_NEAR_ROWS,
+    )
+    return flag_upcrossing(df, KEY, DATE, "cases_7day_avg", "baseline_avg", "_onset", SURGE_FACTOR)
+
+
 def wave_rows(trends: DataFrame) -> DataFrame:
     """Wave onsets before the final cast, from the stored 1-place rolling means.
 
@@ -179,15 +191,7 @@ def wave_rows(trends: DataFrame) -> DataFrame:
     mean did not exceed twice this row's baseline.  Onsets are numbered per
     country in date order; there is no cool-down between them.
     """
-    base = trends.where(F.col("cases_7day_avg").isNotNull()).select(
-        KEY, "location", DATE, "cases_7day_avg"
-    )
-    df = trailing_min(
-        base, KEY, DATE, "cases_7day_avg", "baseline_avg",
-        far=BASELINE_FAR_ROWS, near=BASELINE_NEAR_ROWS,
-    )
-    df = flag_upcrossing(df, KEY, DATE, "cases_7day_avg", "baseline_avg", "_onset", SURGE_FACTOR)
-    df = number_events(df, KEY, DATE, "_onset", "wave_number")
+    df = number_events(flag_onsets(trends), KEY, DATE, "_onset", "wave_number")
     return df.select(
         KEY,
         "location",
