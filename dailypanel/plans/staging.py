@@ -146,17 +146,18 @@ def quarantine_rows(
     """
     landed = [*fields, LOAD_TIME]
     classified = classify_rows(raw, exclude)
-    rejected = classified.where(F.col(REASON).isNotNull()).select(*landed, REASON)
-
-    valid = classified.where(F.col(REASON).isNull())
-    winners = latest_per_key(valid, [CODE, DATE], landed[-1:] + landed[:-1])
+    winners = winning_deliveries(raw, fields, exclude)
     packed_winner = winners.select(
         CODE, DATE, F.struct(*[F.col(c) for c in landed]).alias("_winner")
     )
-    paired = valid.join(packed_winner, [CODE, DATE], "inner")
+    # Rejected rows have no winner to meet (blank or unparsed keys, excluded
+    # codes), so one left join carries every landed row past its key's winner.
+    paired = classified.join(packed_winner, [CODE, DATE], "left")
     row = F.struct(*[F.col(c) for c in landed])
-    is_winner = row.eqNullSafe(F.col("_winner"))
-    losers = paired.where(~is_winner).select(*landed, F.lit(SUPERSEDED).alias(REASON))
+    is_winner = F.col(REASON).isNull() & row.eqNullSafe(F.col("_winner"))
+    losers = paired.where(~is_winner).select(
+        *landed, F.coalesce(F.col(REASON), F.lit(SUPERSEDED)).alias(REASON)
+    )
 
     copies = paired.where(is_winner).groupBy(CODE, DATE).agg(
         F.count(F.lit(1)).alias("_copies"), F.first("_winner").alias("_winner")
@@ -179,7 +180,7 @@ def quarantine_rows(
     exploded = extra.select("_winner", F.explode("_r").alias(REASON)).select(
         *[F.col("_winner").getField(c).alias(c) for c in landed], REASON
     )
-    return rejected.unionByName(losers).unionByName(exploded)
+    return losers.unionByName(exploded)
 
 
 def case_is_negative(value) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -60,18 +60,12 @@ def global_trend(trends: DataFrame) -> DataFrame:
     distinct dates, not the number of reports.
     """
     daily = daily_rollup(trends)
-    w = _date_order()
+    w = Window.orderBy("report_date")
     base = F.lag("global_new_cases", GROWTH_LAG_ROWS).over(w)
     growth = percent_change("global_new_cases", base, 1).cast(DecimalType(20, 1))
     return daily.withColumn("wow_growth_pct", growth).select(*GLOBAL_COLUMNS).orderBy("report_date")
 
 
-def _date_order():
-    from pyspark.sql import Window
-
-    return Window.orderBy("report_date")
-
-
 def recent_global_trend(global_series: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
     """The ``days`` most recent rows of the worldwide series, unchanged."""
     return latest_n(global_series, "report_date", days)
@@ -199,11 +193,13 @@ def vaccination_vs_cases(trends: DataFrame, summary: DataFrame) -> DataFrame:
 def coverage_tier_summary(vacc_vs_cases: DataFrame) -> DataFrame:
     """On the view's latest date, per tier: countries and mean cases, fatality, coverage.
 
-    The latest date is an uncorrelated scalar subquery, evaluated once.
+    The latest date is a one-row aggregate joined back on equality, so the
+    whole report is one plan: the view's rows are computed once (the shared
+    shuffles are reused) and the one-row side is broadcast.
     Means are exact over rows, skip NULL and are rounded to 0, 3 and 1 places.
     """
-    latest = vacc_vs_cases.select(F.max("report_date")).scalar()
-    day = vacc_vs_cases.where(F.col("report_date") == latest)
+    latest = vacc_vs_cases.agg(F.max("report_date").alias("_latest"))
+    day = vacc_vs_cases.join(latest, F.col("report_date") == F.col("_latest"), "inner")
     grouped = day.groupBy("vacc_tier").agg(
         F.count_distinct("iso_code").alias("countries"),
         F.sum("cases_7day_avg").alias("_s_cases"),

@@ -20,7 +20,6 @@ _EFFECTFUL = {
     "incremental_trend_upsert",
     "incremental_summary_upsert",
     "trend_range_read",
-    "coverage_tier_summary",
 }
 _PLANNABLE = sorted(
     name
