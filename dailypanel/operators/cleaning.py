@@ -71,3 +71,29 @@ def running_max(df: DataFrame, key: str, date: str, cols: Sequence[str]) -> Data
         Window.partitionBy(key).orderBy(date).rowsBetween(Window.unboundedPreceding, 0)
     )
     return df.withColumns({c: F.max(c).over(running) for c in cols})
+
+
+def project_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Select, order and rename columns: ``mapping`` is output name -> input column."""
+    return df.select(*[F.col(src).alias(out) for out, src in mapping.items()])
+
+
+def filter_cohort(
+    df: DataFrame, date: str, population: str, since, min_population: int
+) -> DataFrame:
+    """Keep rows on or after ``since`` whose population is strictly above the floor.
+
+    A NULL population fails.  Apply it after any window over the full history,
+    so running totals keep the rows before ``since``.
+    """
+    return df.where((F.col(date) >= F.lit(since)) & (F.col(population) > min_population))
+
+
+def latest_snapshot(df: DataFrame, date: str) -> DataFrame:
+    """Rows on the table's single greatest ``date``.
+
+    The greatest date is a one-row aggregate joined back on equality, so the
+    report stays one plan and the one-row side is broadcast.
+    """
+    latest = df.agg(F.max(date).alias("_latest"))
+    return df.join(latest, F.col(date) == F.col("_latest"), "inner").drop("_latest")

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from dailypanel.functions.arithmetic import coverage_tier, mean_of, per_million, percent_change
+from dailypanel.functions.arithmetic import coverage_tier, mean_of, per_million
+from dailypanel.operators.cleaning import filter_cohort, latest_snapshot
 from dailypanel.operators.ordering import latest_n, top_k
-from dailypanel.operators.windows import rank_overall
+from dailypanel.operators.windows import lag_growth, rank_overall
 
 GLOBAL_COLUMNS = [
     "report_date",
@@ -59,11 +60,9 @@ def global_trend(trends: DataFrame) -> DataFrame:
     row per date; that window runs in one task but its size is the number of
     distinct dates, not the number of reports.
     """
-    daily = daily_rollup(trends)
-    w = Window.orderBy("report_date")
-    base = F.lag("global_new_cases", GROWTH_LAG_ROWS).over(w)
-    growth = percent_change("global_new_cases", base, 1).cast(DecimalType(20, 1))
-    return daily.withColumn("wow_growth_pct", growth).select(*GLOBAL_COLUMNS).orderBy("report_date")
+    daily = lag_growth(daily_rollup(trends), "report_date", "global_new_cases", "wow_growth_pct", GROWTH_LAG_ROWS, 1)
+    daily = daily.withColumn("wow_growth_pct", F.col("wow_growth_pct").cast(DecimalType(20, 1)))
+    return daily.select(*GLOBAL_COLUMNS).orderBy("report_date")
 
 
 def recent_global_trend(global_series: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
@@ -176,8 +175,8 @@ def vaccination_vs_cases(trends: DataFrame, summary: DataFrame) -> DataFrame:
         "cumulative_cases",
         "cumulative_deaths",
     )
-    joined = t.join(s, "iso_code", "inner").where(
-        (F.col("report_date") >= F.lit(COHORT_SINCE)) & (F.col("population") > COHORT_MIN_POPULATION)
+    joined = filter_cohort(
+        t.join(s, "iso_code", "inner"), "report_date", "population", COHORT_SINCE, COHORT_MIN_POPULATION
     )
     out = joined.withColumns(
         {
@@ -193,13 +192,12 @@ def vaccination_vs_cases(trends: DataFrame, summary: DataFrame) -> DataFrame:
 def coverage_tier_summary(vacc_vs_cases: DataFrame) -> DataFrame:
     """On the view's latest date, per tier: countries and mean cases, fatality, coverage.
 
-    The latest date is a one-row aggregate joined back on equality, so the
-    whole report is one plan: the view's rows are computed once (the shared
-    shuffles are reused) and the one-row side is broadcast.
+    The latest date is a one-row aggregate joined back on equality
+    (:func:`latest_snapshot`), so the whole report is one plan and the view's
+    shuffles are shared.
     Means are exact over rows, skip NULL and are rounded to 0, 3 and 1 places.
     """
-    latest = vacc_vs_cases.agg(F.max("report_date").alias("_latest"))
-    day = vacc_vs_cases.join(latest, F.col("report_date") == F.col("_latest"), "inner")
+    day = latest_snapshot(vacc_vs_cases, "report_date")
     grouped = day.groupBy("vacc_tier").agg(
         F.count_distinct("iso_code").alias("countries"),
         F.sum("cases_7day_avg").alias("_s_cases"),

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from dailypanel.schemas import LOAD_TIME
+from dailypanel.schemas import CASE_FEED_FIELDS, LOAD_TIME, VACCINATION_FEED_FIELDS
 
 # Options of the delivery dialect, shared by the file reader and the line parser.
 CSV_DIALECT = {
@@ -39,18 +39,35 @@ def text_schema(fields: list[str]) -> StructType:
     return StructType([StructField(f, StringType()) for f in fields])
 
 
+def stamp_load_time(df: DataFrame, at=None) -> DataFrame:
+    """Add ``loaded_at``: the given time, or the current time when omitted.
+
+    Pass a fixed time for repeatable runs.
+    """
+    stamp = F.lit(at) if at is not None else F.current_timestamp()
+    return df.withColumn(LOAD_TIME, stamp.cast("timestamp"))
+
+
 def load_feed_csv(
     spark: SparkSession, path: str, fields: list[str], loaded_at=None
 ) -> DataFrame:
     """Read delivery files at ``path`` as positional text fields plus ``loaded_at``.
 
     The first line of every file is a header and is skipped whatever its
-    names.  ``loaded_at`` is the given time, or the current time when omitted
-    (pass a fixed value for repeatable runs).
+    names.  The schema is fixed and all-text, never inferred.
     """
     df = spark.read.schema(text_schema(fields)).options(**CSV_DIALECT).csv(path, header=True)
-    stamp = F.lit(loaded_at) if loaded_at is not None else F.current_timestamp()
-    return df.withColumn(LOAD_TIME, stamp.cast("timestamp"))
+    return stamp_load_time(df, loaded_at)
+
+
+def load_cases_csv(spark: SparkSession, path: str, loaded_at=None) -> DataFrame:
+    """Case delivery files as the 21 positional case fields plus ``loaded_at``."""
+    return load_feed_csv(spark, path, CASE_FEED_FIELDS, loaded_at)
+
+
+def load_vaccinations_csv(spark: SparkSession, path: str, loaded_at=None) -> DataFrame:
+    """Vaccination delivery files as the 14 positional fields plus ``loaded_at``."""
+    return load_feed_csv(spark, path, VACCINATION_FEED_FIELDS, loaded_at)
 
 
 def without_carriage_return(line: Column) -> Column:

@@ -11,7 +11,13 @@ from comparison import diff, normalise
 from csv_reference import land, split_line
 from dailypanel import jobs
 from dailypanel.schemas import CASE_FEED_FIELDS, VACCINATION_FEED_FIELDS
-from dailypanel.sources.feed_csv import audit_feed_files, field_count, land_feed_lines, load_feed_csv
+from dailypanel.sources.feed_csv import (
+    audit_feed_files,
+    field_count,
+    land_feed_lines,
+    load_cases_csv,
+    load_feed_csv,
+)
 
 T0 = dt.datetime(2024, 1, 2, 3, 4, 5)
 LINES_SCHEMA = "file_name string, feed string, line_no bigint, line string, delivered_at timestamp"
@@ -118,3 +124,12 @@ def test_csv_files_load_by_position(spark, tmp_path):
     assert rows[0]["total_vaccinations"] == "1"
     assert rows[1]["location"] is None
     assert rows[1]["loaded_at"] == T0
+
+
+def test_case_csv_files_keep_quoted_empty_fields(spark, tmp_path):
+    path = tmp_path / "cases"
+    path.mkdir()
+    header = ",".join(CASE_FEED_FIELDS)
+    (path / "b.csv").write_text(header + '\nAAA,"",Testland,2021-01-05,\\N,7\n', encoding="utf-8")
+    row = load_cases_csv(spark, str(path), loaded_at=T0).collect()[0]
+    assert (row["continent"], row["total_cases"], row["new_cases"], row["weekly_hosp_admissions"]) == ("", None, "7", None)
