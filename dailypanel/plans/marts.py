@@ -87,8 +87,13 @@ ROLLING_ROWS = 7
 
 
 def final_cast(df: DataFrame, columns: list[str], types: dict) -> DataFrame:
-    """Select ``columns`` in order, narrowing decimals to their stored types."""
-    return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in columns])
+    """Select ``columns`` in order, narrowing decimals to their stored types.
+
+    A value too wide for its type becomes NULL instead of failing the job; the
+    constraint checks count such values before a mart is stored, and a mart
+    with any is not stored.
+    """
+    return df.select(*[F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c) for c in columns])
 
 
 def entity_trends(staged_cases: DataFrame) -> DataFrame:

@@ -220,3 +220,13 @@ def test_top_ten_breaks_ties_by_code(spark):
     lookup = lookup_rows(spark, [{"iso_code": c, "location": c} for c in ["AAA", "BBB"]])
     p = Panel(case_rows(spark, rows), vaccination_rows(spark, []), lookup)
     assert [r["iso_code"] for r in views.top_ten_countries(p.leaderboard, k=1).collect()] == ["AAA"]
+
+
+def test_too_wide_fatality_rate_is_reported_not_fatal(spark):
+    from dailypanel.plans import summaries
+
+    rows = [{"iso_code": "AAA", "report_date": "2021-01-01", "total_cases": 1, "total_deaths": 10}]
+    p = Panel(case_rows(spark, rows), vaccination_rows(spark, []), lookup_rows(spark, [{"iso_code": "AAA", "location": "A"}]))
+    check = summaries.check_summary(marts.summary_rows(p.staged_cases, p.staged_vaccinations, p.dimension))
+    assert {r["rule"]: r["violations"] for r in check.collect()}["fits:case_fatality_rate"] == 1
+    assert p.summary.collect()[0]["case_fatality_rate"] is None
