@@ -1,4 +1,7 @@
-"""Landing CSV delivery lines and auditing delivery files."""
+"""Landing CSV delivery lines and auditing delivery files.
+
+Lines built inside these tests (codes, names, figures) are made up.
+"""
 
 from __future__ import annotations
 

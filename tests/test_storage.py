@@ -1,4 +1,7 @@
-"""Stored tables: versioned atomic replacement and clustered range reads."""
+"""Stored tables: versioned atomic replacement and clustered range reads.
+
+The small tables written here are made up for the tests.
+"""
 
 from __future__ import annotations
 
