@@ -90,30 +90,37 @@ def as_of_load_snapshot(spark: SparkSession, data_dir: str, at: str = SNAPSHOT_T
 
 
 def profile_raw_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows loaded, distinct normalised codes and the parseable date range of the case feed."""
     return feed_reports.profile_raw(read_case_reports(spark, data_dir))
 
 
 def profile_raw_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows loaded, distinct normalised codes and the parseable date range of the vaccination feed."""
     return feed_reports.profile_raw(read_vaccination_reports(spark, data_dir))
 
 
 def approx_profile_raw_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Case-feed profile with a HyperLogLog estimate of distinct codes, for very large loads."""
     return feed_reports.approx_profile_raw(read_case_reports(spark, data_dir))
 
 
 def approx_distinct_codes_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per report date: rows received and an estimate of how many countries delivered."""
     return feed_reports.approx_distinct_codes_per_day(read_case_reports(spark, data_dir))
 
 
 def late_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per code: rows received, days covered, restated days and the longest delivery delay."""
     return feed_reports.late_revision_audit(read_case_reports(spark, data_dir))
 
 
 def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every country-day delivered more than once, with exact repeats and value conflicts."""
     return feed_reports.duplicate_delivery_report(read_case_reports(spark, data_dir), CASE_FEED_FIELDS)
 
 
 def late_rows_by_delivery_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery month: rows loaded and rows about days more than a week old."""
     return feed_reports.late_rows_by_delivery_month(read_case_reports(spark, data_dir))
 
 
@@ -121,38 +128,47 @@ def late_rows_by_delivery_month(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and day: rolling means, running totals, daily rank and change."""
     return _panel(spark, data_dir).trends
 
 
 def country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per country and dimension row: span, peaks, totals, fatality rate, coverage."""
     return _panel(spark, data_dir).summary
 
 
 def wave_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbered surge onsets per country."""
     return _panel(spark, data_dir).waves
 
 
 def global_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Worldwide daily series with week-over-week growth."""
     return _panel(spark, data_dir).global_series
 
 
 def country_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every summarised country with per-million rates and four rankings."""
     return _panel(spark, data_dir).leaderboard
 
 
 def vaccination_vs_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily trajectory of sizeable countries since 2021 with their coverage tier."""
     return _panel(spark, data_dir).vacc_vs_cases
 
 
 def top_ten_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten countries with most cases, ties broken by code and name."""
     return views.top_ten_countries(_panel(spark, data_dir).leaderboard)
 
 
 def recent_global_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fourteen most recent days of the worldwide series."""
     return views.recent_global_trend(_panel(spark, data_dir).global_series)
 
 
 def coverage_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per coverage tier on the latest day: countries and mean cases, fatality and coverage."""
     return views.coverage_tier_summary(_panel(spark, data_dir).vacc_vs_cases)
 
 
@@ -160,26 +176,32 @@ def coverage_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_staged_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, countries, date range and missing new-case figures of the staged cases."""
     return summaries.profile_staged_cases(_panel(spark, data_dir).staged_cases)
 
 
 def profile_staged_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, countries and date range of the staged vaccinations."""
     return summaries.profile_staged_vaccinations(_panel(spark, data_dir).staged_vaccinations)
 
 
 def profile_trends_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, countries and date range of the daily trends."""
     return summaries.profile_trends(_panel(spark, data_dir).trends)
 
 
 def summary_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries summarised with mean fatality rate and mean full coverage."""
     return summaries.summary_averages(_panel(spark, data_dir).summary)
 
 
 def wave_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many surge onsets were found, where, and the largest multiplier."""
     return summaries.wave_statistics(_panel(spark, data_dir).waves)
 
 
 def check_trend_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of the trends' key, required columns, widths and decimal ranges."""
     return summaries.check_trends(marts.trend_rows(_panel(spark, data_dir).staged_cases))
 
 
@@ -189,10 +211,12 @@ def check_summary_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_wave_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of the wave onsets' key, required columns, widths and ranges."""
     return summaries.check_waves(marts.wave_rows(_panel(spark, data_dir).trends))
 
 
 def check_lookup_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of the conformed lookup's key, required columns and widths."""
     return summaries.check_lookup(_panel(spark, data_dir).lookup)
 
 
@@ -205,6 +229,7 @@ def daily_per_million_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def continent_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per continent and day: new cases, new deaths and countries reporting."""
     return analysis.continent_daily_trend(_panel(spark, data_dir).staged_cases)
 
 
@@ -214,18 +239,22 @@ def continent_share_of_global(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and day: percent change of new cases against seven reports earlier."""
     return analysis.entity_weekly_growth(_panel(spark, data_dir).trends)
 
 
 def weekly_entity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and Monday-to-Sunday week: sums, days and the week-end running total."""
     return analysis.weekly_entity_totals(_panel(spark, data_dir).trends)
 
 
 def monthly_entity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and month: new cases, new deaths and days reported."""
     return analysis.monthly_entity_totals(_panel(spark, data_dir).trends)
 
 
 def peak_day_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country: highest daily cases and rolling mean with their first dates."""
     return analysis.peak_day_per_country(_panel(spark, data_dir).trends)
 
 
@@ -235,34 +264,42 @@ def first_wave_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wave_onsets_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: onsets, countries with one and the largest multiplier."""
     return analysis.wave_onsets_by_month(_panel(spark, data_dir).waves)
 
 
 def top_countries_per_continent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three countries with most cases in each continent."""
     return analysis.top_countries_per_continent(_panel(spark, data_dir).leaderboard)
 
 
 def daily_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every day, the country or countries with the most new cases."""
     return analysis.daily_leaders(_panel(spark, data_dir).trends)
 
 
 def global_vaccination_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Worldwide daily doses, people fully vaccinated and countries reporting."""
     return analysis.global_vaccination_trend(_panel(spark, data_dir).staged_vaccinations)
 
 
 def vaccination_rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and day: 7-report mean of doses and change in fully vaccinated."""
     return analysis.vaccination_rolling_mean(_panel(spark, data_dir).staged_vaccinations)
 
 
 def coverage_vs_fatality_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of peak full coverage against case fatality rate."""
     return analysis.coverage_vs_fatality_correlation(_panel(spark, data_dir).summary)
 
 
 def approx_daily_case_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: approximate median and 90th percentile of new cases across countries."""
     return feed_reports.approx_daily_case_quantiles(_panel(spark, data_dir).trends)
 
 
 def country_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country: best daily rank and days ranked first and in the top ten."""
     return analysis.country_rank_history(_panel(spark, data_dir).trends)
 
 
@@ -282,6 +319,7 @@ def total_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of missing calendar days between consecutive reports of a country."""
     return analysis.reporting_gaps(_panel(spark, data_dir).trends)
 
 
@@ -292,18 +330,22 @@ def vaccination_downward_revisions(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def hospital_load_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hospital and ICU occupancy with 7-report means."""
     return analysis.hospital_load_trends(_panel(spark, data_dir).staged_cases)
 
 
 def reproduction_rate_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive reports with a reproduction rate above 1."""
     return analysis.reproduction_rate_streaks(_panel(spark, data_dir).staged_cases)
 
 
 def rolling_fatality_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and day: case fatality rate over the latest 28 reports."""
     return analysis.rolling_fatality_rate(_panel(spark, data_dir).trends)
 
 
 def coverage_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country: first dates at 30% and 60% full coverage, and the peak."""
     return analysis.coverage_milestones(_panel(spark, data_dir).staged_vaccinations)
 
 
