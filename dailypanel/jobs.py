@@ -28,6 +28,7 @@ SNAPSHOT_TIME = "2022-06-30T23:59:59Z"
 
 
 def _panel(spark: SparkSession, data_dir: str) -> Panel:
+    """The dataset graph over the landed tables of ``data_dir``."""
     return Panel.from_folder(spark, data_dir)
 
 
@@ -206,6 +207,7 @@ def check_trend_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_summary_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of the summary's key, widths and decimal ranges."""
     p = _panel(spark, data_dir)
     return summaries.check_summary(marts.summary_rows(p.staged_cases, p.staged_vaccinations, p.dimension))
 
@@ -224,6 +226,7 @@ def check_lookup_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_per_million_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trend row: new and cumulative cases and deaths per million people."""
     p = _panel(spark, data_dir)
     return analysis.daily_per_million_rates(p.trends, p.lookup)
 
@@ -234,6 +237,7 @@ def continent_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def continent_share_of_global(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each continent's percentage of the world's new cases, day by day."""
     trend = analysis.continent_daily_trend(_panel(spark, data_dir).staged_cases)
     return analysis.continent_share_of_global(trend)
 
@@ -259,6 +263,7 @@ def peak_day_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_wave_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country: onset count and first and latest onset dates."""
     p = _panel(spark, data_dir)
     return analysis.first_wave_per_country(p.trends, p.waves)
 
@@ -304,16 +309,19 @@ def country_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_lookup_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes present in the staged cases or the lookup but not both."""
     p = _panel(spark, data_dir)
     return analysis.unmatched_lookup_codes(p.staged_cases, p.lookup)
 
 
 def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes held more than once in the dimension, with their observed spellings."""
     p = _panel(spark, data_dir)
     return analysis.dimension_conflicts(p.dimension, p.staged_cases)
 
 
 def total_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported latest totals against running totals summed from daily counts."""
     p = _panel(spark, data_dir)
     return analysis.total_consistency_check(p.summary, p.trends)
 
@@ -324,6 +332,7 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vaccination_downward_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative vaccination values reported below an earlier day's value."""
     raw = read_vaccination_reports(spark, data_dir)
     winners = staging.winning_deliveries(raw, VACCINATION_FEED_FIELDS, None)
     return analysis.vaccination_downward_revisions(staging.type_vaccination_rows(winners))
@@ -350,6 +359,7 @@ def coverage_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coverage_tier_as_of_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and day since 2021: the coverage tier known on that day."""
     p = _panel(spark, data_dir)
     return analysis.coverage_tier_as_of_date(p.trends, p.staged_vaccinations)
 
