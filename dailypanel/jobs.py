@@ -380,6 +380,16 @@ def continent_rolling_fatality(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.continent_rolling_fatality(trend)
 
 
+def wave_ends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per surge onset: the first report after its peak back at the onset baseline."""
+    return analysis.wave_ends(_panel(spark, data_dir).trends)
+
+
+def vaccination_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country: first dates at 10%, 30% and 60% full coverage and days between."""
+    return analysis.vaccination_pace(_panel(spark, data_dir).staged_vaccinations)
+
+
 def busiest_code(staged_cases: DataFrame) -> str:
     """The code with the most staged rows (ties: smallest code)."""
     top = (

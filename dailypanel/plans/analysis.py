@@ -486,3 +486,56 @@ def continent_rolling_fatality(continent_trend: DataFrame, rows: int = 28) -> Da
     return df.withColumn(
         "rolling_cfr", integer_ratio("deaths_28", "cases_28", 100, 3).cast(DecimalType(20, 3))
     )
+
+
+def wave_ends(trends: DataFrame) -> DataFrame:
+    """Per surge onset: when the rolling mean fell back to the onset's baseline.
+
+    A wave runs from its onset to the next onset of the country.  Its end is
+    the first report after the wave's peak whose rolling mean is at or below
+    the baseline that triggered the onset; NULL when the wave never falls back
+    before the next onset or the end of the series.  Rows of a country are
+    bucketed by a running count of onsets, so everything stays inside the
+    country's partition apart from one join of per-wave figures back to rows.
+    """
+    flagged = flag_onsets(trends)
+    running_onsets = F.sum(F.col("_onset").cast("int")).over(
+        series(KEY, DATE).rowsBetween(Window.unboundedPreceding, 0)
+    )
+    rows = flagged.withColumn("wave_number", running_onsets.cast("bigint")).where(F.col("wave_number") >= 1)
+    waves = rows.groupBy(KEY, "wave_number").agg(
+        F.min(DATE).alias("wave_start_date"),
+        F.min_by("baseline_avg", DATE).alias("onset_baseline"),
+        F.min_by(DATE, F.struct(F.negative("cases_7day_avg"), F.col(DATE))).alias("peak_date"),
+    )
+    after_peak = rows.join(waves, [KEY, "wave_number"]).where(
+        (F.col(DATE) > F.col("peak_date")) & (F.col("cases_7day_avg") <= F.col("onset_baseline"))
+    )
+    ends = after_peak.groupBy(KEY, "wave_number").agg(F.min(DATE).alias("wave_end_date"))
+    out = waves.join(ends, [KEY, "wave_number"], "left")
+    return out.select(
+        KEY,
+        "wave_number",
+        "wave_start_date",
+        "peak_date",
+        "wave_end_date",
+        F.datediff("wave_end_date", "wave_start_date").cast("bigint").alias("duration_days"),
+    )
+
+
+# Full-coverage thresholds (percent) whose first crossing dates measure pace.
+PACE_THRESHOLDS = {"reached_10_date": 10, "reached_30_date": 30, "reached_60_date": 60}
+
+
+def vaccination_pace(staged_vaccinations: DataFrame) -> DataFrame:
+    """Per country: first dates at 10%, 30% and 60% full coverage and days between."""
+    pct = F.col("people_fully_vaccinated_per_hundred")
+    firsts = staged_vaccinations.groupBy(KEY).agg(
+        *[F.min(F.when(pct >= floor, F.col(DATE))).alias(name) for name, floor in PACE_THRESHOLDS.items()]
+    )
+    return firsts.select(
+        KEY,
+        *PACE_THRESHOLDS,
+        F.datediff("reached_30_date", "reached_10_date").cast("bigint").alias("days_10_to_30"),
+        F.datediff("reached_60_date", "reached_30_date").cast("bigint").alias("days_30_to_60"),
+    )
