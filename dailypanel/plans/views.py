@@ -11,7 +11,7 @@ from pyspark.sql.types import DecimalType
 from dailypanel.functions.arithmetic import coverage_tier, mean_of, per_million
 from dailypanel.operators.cleaning import filter_cohort, latest_snapshot
 from dailypanel.operators.ordering import latest_n, top_k
-from dailypanel.operators.windows import lag_growth, rank_overall
+from dailypanel.operators.windows import lag_growth, rank_descending
 
 GLOBAL_COLUMNS = [
     "report_date",
@@ -94,8 +94,8 @@ LEADERBOARD_COLUMNS = [
 def country_leaderboard(summary: DataFrame) -> DataFrame:
     """Every summary row with per-million rates and four independent ranks.
 
-    Ranks are descending with NULL tied last.  The summary has one row per
-    country, which bounds the single-task rank windows.
+    Ranks are descending with NULL tied last, computed without gathering the
+    table into one task (:func:`rank_descending`).
     """
     df = summary.withColumns(
         {
@@ -103,15 +103,13 @@ def country_leaderboard(summary: DataFrame) -> DataFrame:
             "deaths_per_million": per_million("total_deaths", "population", 1).cast(DecimalType(20, 1)),
         }
     )
-    df = rank_overall(
-        df,
-        {
-            "rank_by_total_cases": "total_cases",
-            "rank_by_total_deaths": "total_deaths",
-            "rank_by_cfr": "case_fatality_rate",
-            "rank_by_vaccination": "pct_fully_vaccinated",
-        },
-    )
+    ranks = {
+        "rank_by_total_cases": "total_cases",
+        "rank_by_total_deaths": "total_deaths",
+        "rank_by_cfr": "case_fatality_rate",
+        "rank_by_vaccination": "pct_fully_vaccinated",
+    }
+    df = rank_descending(df, ranks)
     return df.select(*LEADERBOARD_COLUMNS).orderBy(F.col("total_cases").desc_nulls_last())
 
 

@@ -230,3 +230,19 @@ def test_too_wide_fatality_rate_is_reported_not_fatal(spark):
     check = summaries.check_summary(marts.summary_rows(p.staged_cases, p.staged_vaccinations, p.dimension))
     assert {r["rule"]: r["violations"] for r in check.collect()}["fits:case_fatality_rate"] == 1
     assert p.summary.collect()[0]["case_fatality_rate"] is None
+
+
+def test_distributed_rank_equals_the_window_rank(spark):
+    import random
+
+    from dailypanel.operators.windows import rank_descending
+
+    rng = random.Random(7)
+    rows = [(f"k{i}", rng.choice([None, 1, 2, 2, 3, 5, 8, 8, 8, 13])) for i in range(200)]
+    df = spark.createDataFrame(rows, "k string, v long")
+    df = df.withColumn("w", F.when(F.col("v").isNotNull(), -F.col("v") / 2))
+    measures = {"r": "v", "s": "w"}
+    want = {r["k"]: (r["r"], r["s"]) for r in rank_overall(df, measures).collect()}
+    for parts in (1, 3, 16):
+        got = {r["k"]: (r["r"], r["s"]) for r in rank_descending(df, measures, parts).collect()}
+        assert got == want
