@@ -135,3 +135,28 @@ def range_read(
         & (F.col(date) >= F.lit(start).cast("date"))
         & (F.col(date) <= F.lit(end).cast("date"))
     )
+
+
+def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+    """Replace only the partitions of ``path`` that ``df`` has rows for.
+
+    Spark's dynamic partition overwrite stages the new files and swaps each
+    touched partition at job commit; partitions ``df`` does not mention keep
+    their files.  ``df`` must not read ``path`` lazily (checkpoint it first).
+    """
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
+
+
+def overwrite_all(df: DataFrame, path: str, partition_col: str) -> None:
+    """Replace the whole partitioned table at ``path`` with ``df``."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
