@@ -100,6 +100,10 @@ def rank_descending(
     the counts of earlier partitions of the same measure; only those
     per-partition totals pass through one task per measure.  Each rank is
     joined back to the rows on its value, NULL matching NULL.
+
+    Range partitioning samples its input in a separate pass, so use this on
+    stored or checkpointed tables too large to sort in one task; on a lazy
+    plan the sample recomputes the whole input.
     """
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -11,7 +11,7 @@ from pyspark.sql.types import DecimalType
 from dailypanel.functions.arithmetic import coverage_tier, mean_of, per_million
 from dailypanel.operators.cleaning import filter_cohort, latest_snapshot
 from dailypanel.operators.ordering import latest_n, top_k
-from dailypanel.operators.windows import lag_growth, rank_descending
+from dailypanel.operators.windows import lag_growth, rank_overall
 
 GLOBAL_COLUMNS = [
     "report_date",
@@ -94,8 +94,11 @@ LEADERBOARD_COLUMNS = [
 def country_leaderboard(summary: DataFrame) -> DataFrame:
     """Every summary row with per-million rates and four independent ranks.
 
-    Ranks are descending with NULL tied last, computed without gathering the
-    table into one task (:func:`rank_descending`).
+    Ranks are descending with NULL tied last.  They use one window over the
+    summary, which holds one row per country: sorting those rows in one task
+    is cheaper than the sampling pass a range-partitioned rank
+    (:func:`rank_descending`) needs, since that pass would recompute the
+    summary from the raw feed unless the summary is already stored.
     """
     df = summary.withColumns(
         {
@@ -109,7 +112,7 @@ def country_leaderboard(summary: DataFrame) -> DataFrame:
         "rank_by_cfr": "case_fatality_rate",
         "rank_by_vaccination": "pct_fully_vaccinated",
     }
-    df = rank_descending(df, ranks)
+    df = rank_overall(df, ranks)
     return df.select(*LEADERBOARD_COLUMNS).orderBy(F.col("total_cases").desc_nulls_last())
 
 
