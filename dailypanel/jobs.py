@@ -463,7 +463,9 @@ def trend_range_read(
     """
     p = _panel(spark, data_dir)
     path = fresh_folder(spark, "trends")
-    replace_table(p.trends, path, cluster_by=["iso_code", "report_date"])
+    # Checkpointed first: the clustered write samples its input in a separate
+    # pass, which would otherwise recompute the trends from the raw feed.
+    replace_table(p.trends.checkpoint(eager=True), path, cluster_by=["iso_code", "report_date"])
     wanted = (code if code is not None else busiest_code(p.staged_cases)).strip().upper()
     return range_read(spark, path, "iso_code", "report_date", wanted, start, end)
 

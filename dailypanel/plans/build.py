@@ -13,7 +13,10 @@ commits fresh versions.  No input is read from the clock, so reruns repeat.
 Staged panels are checkpointed into the session's checkpoint folder: the
 three marts and the dimension all read them, and a checkpoint both avoids
 recomputing the de-duplication and cuts the lineage, so a lost executor
-re-reads written files instead of re-running the staging shuffle.
+re-reads written files instead of re-running the staging shuffle.  Each
+mart's unchecked rows are checkpointed too, so its constraint check, the
+sampling pass of the clustered write and the write itself read the same
+written rows instead of recomputing the mart three times.
 """
 
 from __future__ import annotations
@@ -142,7 +145,7 @@ def build(
     dimension = staging.country_dimension(staged_cases, panel.lookup)
     stored: dict[str, bool] = {}
 
-    trend_rows = marts.trend_rows(staged_cases)
+    trend_rows = marts.trend_rows(staged_cases).checkpoint(eager=True)
     trends, stored["daily_trends"] = _store_checked(
         summaries.check_trends(trend_rows),
         marts.final_cast(trend_rows, marts.TREND_COLUMNS, marts.TREND_TYPES),
@@ -152,7 +155,7 @@ def build(
     if stop_after == "daily_trends":
         raise BuildStopped(stop_after)
 
-    summary_rows = marts.summary_rows(staged_cases, staged_vacc, dimension)
+    summary_rows = marts.summary_rows(staged_cases, staged_vacc, dimension).checkpoint(eager=True)
     summary, stored["country_summary"] = _store_checked(
         summaries.check_summary(summary_rows),
         marts.final_cast(summary_rows, marts.SUMMARY_COLUMNS, marts.SUMMARY_TYPES),
@@ -162,7 +165,7 @@ def build(
     if stop_after == "country_summary":
         raise BuildStopped(stop_after)
 
-    wave_rows = marts.wave_rows(trends)
+    wave_rows = marts.wave_rows(trends).checkpoint(eager=True)
     waves, stored["wave_onsets"] = _store_checked(
         summaries.check_waves(wave_rows),
         marts.final_cast(wave_rows, marts.WAVE_COLUMNS, marts.WAVE_TYPES),
