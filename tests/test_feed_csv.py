@@ -136,3 +136,34 @@ def test_case_csv_files_keep_quoted_empty_fields(spark, tmp_path):
     (path / "b.csv").write_text(header + '\nAAA,"",Testland,2021-01-05,\\N,7\n', encoding="utf-8")
     row = load_cases_csv(spark, str(path), loaded_at=T0).collect()[0]
     assert (row["continent"], row["total_cases"], row["new_cases"], row["weekly_hosp_admissions"]) == ("", None, "7", None)
+
+
+def test_file_audit_matches_reference_counts(spark, small_dir, odd_dir):
+    layouts = {"cases": CASE_FEED_FIELDS, "vaccinations": VACCINATION_FEED_FIELDS}
+    for folder in (small_dir, odd_dir):
+        raw = spark.read.parquet(os.path.join(folder, "feed_lines.parquet"))
+        files: dict = {}
+        for r in raw.collect():
+            f = files.setdefault(
+                r["file_name"],
+                {"feed": r["feed"], "header_ok": False, "data": 0, "short": 0, "long": 0, "at": r["delivered_at"]},
+            )
+            line = r["line"][:-1] if r["line"].endswith("\r") else r["line"]
+            width = len(layouts[r["feed"]])
+            if r["line_no"] == 1:
+                names = split_line(line.removeprefix("\ufeff"))
+                layout = layouts[r["feed"]]
+                f["header_ok"] = len(names) == width and all(
+                    got == name or (name == "report_date" and got == "date") for got, name in zip(names, layout)
+                )
+            elif line != "":
+                n = len(split_line(line))
+                f["data"] += 1
+                f["short"] += n < width
+                f["long"] += n > width
+        want = [
+            tuple(normalise(v) for v in (name, f["feed"], f["header_ok"], f["data"], f["short"], f["long"], f["at"]))
+            for name, f in files.items()
+        ]
+        got = _rows(jobs.feed_file_audit(spark, folder))
+        assert not diff(got, want), diff(got, want)

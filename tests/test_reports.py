@@ -49,3 +49,26 @@ def test_range_read_equals_filtering_the_mart(spark, small_dir):
     rows = spark_rows(got)
     assert rows and not diff(rows, spark_rows(want))
     assert jobs.trend_range_read(spark, small_dir, code="ZZZ").count() == 0
+
+
+def test_correlation_matches_a_direct_computation(spark, small_dir, odd_dir):
+    import math
+
+    for folder in (small_dir, odd_dir):
+        pairs = {
+            (r["iso_code"], float(r["pct_fully_vaccinated"]), float(r["case_fatality_rate"]))
+            for r in jobs.country_summary(spark, folder).collect()
+            if r["pct_fully_vaccinated"] is not None and r["case_fatality_rate"] is not None
+        }
+        xs = [p[1] for p in pairs]
+        ys = [p[2] for p in pairs]
+        n = len(pairs)
+        got = jobs.coverage_vs_fatality_correlation(spark, folder).first()
+        assert got["countries"] == n
+        if n < 2 or len(set(xs)) < 2 or len(set(ys)) < 2:
+            assert got["pearson_r"] is None
+            continue
+        mx, my = sum(xs) / n, sum(ys) / n
+        cov = sum((x - mx) * (y - my) for x, y in zip(xs, ys))
+        r = cov / math.sqrt(sum((x - mx) ** 2 for x in xs) * sum((y - my) ** 2 for y in ys))
+        assert abs(got["pearson_r"] - r) < 1e-9
