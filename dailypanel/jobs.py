@@ -390,6 +390,11 @@ def vaccination_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.vaccination_pace(_panel(spark, data_dir).staged_vaccinations)
 
 
+def delivery_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per code and month of first delivery: days first delivered, mean and longest delay."""
+    return feed_reports.delivery_freshness(read_case_reports(spark, data_dir))
+
+
 def busiest_code(staged_cases: DataFrame) -> str:
     """The code with the most staged rows (ties: smallest code)."""
     top = (
