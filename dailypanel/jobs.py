@@ -2,7 +2,9 @@
 
 ``data_dir`` is a folder holding the landed Parquet tables ``case_reports``,
 ``vaccination_reports``, ``country_lookup`` and ``feed_lines``.  Every job
-reads whole tables and returns a lazy DataFrame; nothing is collected.
+reads whole tables and returns a DataFrame.  Most are lazy; the jobs that
+store tables (the build, the range read, the incremental upserts) do their
+writes before returning and hand back what they stored.
 """
 
 from __future__ import annotations
