@@ -212,7 +212,11 @@ def judge_quality(df: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text
 def keep_good_documents(df: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``df`` without the documents that fail; all columns stay as they are.
 
-    Rows without an id can't be told apart by it and are dropped.
+    Texts are judged where they are read.  Counting twice costs less than
+    sending every text through a join with its verdict.
     """
-    kept = judge_quality(df, labels, doc_id, text).where("kept").select(F.col("doc_id").alias(doc_id))
-    return df.join(stored(kept.distinct(), "good-documents"), doc_id, "left_semi").select(df.columns)
+    docs = df.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    statistics = with_text_statistics(docs).drop("text")  # small rows, so the join with the labels is cheap
+    rules = learn_rules(statistics.join(labels.select("doc_id", "quality"), "doc_id"))
+    judged = with_verdict(with_text_statistics(df.select(F.struct(*df.columns).alias("row"), F.col(text).alias("text"))), rules)
+    return judged.where("kept").select("row.*")
