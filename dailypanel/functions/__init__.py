@@ -1,49 +1 @@
-"""Scalar column expressions: text parsing, exact ratios and tiers."""
-
-from dailypanel.functions.arithmetic import (
-    TIER_HIGH,
-    TIER_LOW,
-    TIER_MEDIUM,
-    TIER_NONE,
-    as_exact,
-    coverage_tier,
-    fatality_rate,
-    integer_mean,
-    integer_ratio,
-    mean_of,
-    per_million,
-    percent_change,
-    ratio,
-)
-from dailypanel.functions.parsing import (
-    is_blank,
-    non_blank_text,
-    normalise_code,
-    parse_date,
-    parse_decimal,
-    parse_integer,
-    utc_date,
-)
-
-__all__ = [
-    "TIER_HIGH",
-    "TIER_LOW",
-    "TIER_MEDIUM",
-    "TIER_NONE",
-    "as_exact",
-    "coverage_tier",
-    "fatality_rate",
-    "integer_mean",
-    "integer_ratio",
-    "is_blank",
-    "mean_of",
-    "non_blank_text",
-    "normalise_code",
-    "parse_date",
-    "parse_decimal",
-    "parse_integer",
-    "per_million",
-    "percent_change",
-    "ratio",
-    "utc_date",
-]
+"""Column expressions: text parsing, exact ratios and tiers."""

@@ -47,8 +47,19 @@ def as_exact(c, precision: int = 20, scale: int = 0) -> Column:
 
 
 def integer_ratio(numerator, denominator, factor: int = 1, places: int = 1) -> Column:
-    """:func:`ratio` for two integer columns (counts, populations)."""
-    return ratio(as_exact(numerator), as_exact(denominator), factor, places)
+    """:func:`ratio` for two integer columns (counts, populations).
+
+    A quotient of long decimals keeps few decimal places, and rounding it again
+    could round twice.  So the quotient is cut to whole units of the last place,
+    and what remains of the division decides the rounding.
+    """
+    n = as_exact(numerator) * F.lit(Decimal(factor * 10**places))
+    d = F.nullif(as_exact(denominator), F.lit(Decimal(0)))
+    rest = n % d
+    away = F.when(F.abs(rest) * F.lit(Decimal(2)) < F.abs(d), Decimal(0)).when((n < 0) == (d < 0), Decimal(1)).otherwise(Decimal(-1))
+    units = ((n - rest) / d).cast(DecimalType(30, 0)) + away
+    digits = 21 + places + (len(str(factor)) + 1 if factor != 1 else 0)
+    return (units * F.lit(Decimal(1).scaleb(-places))).cast(DecimalType(digits, places))
 
 
 def integer_mean(sum_col, count_col, places: int) -> Column:

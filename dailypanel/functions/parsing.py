@@ -20,19 +20,31 @@ _DATE_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 _INTEGER_READ_TYPE = DecimalType(38, 18)
 
 
+#: Unicode's white space, and the byte-order mark.
+WHITE_SPACE = (
+    " \t\n\x0b\x0c\r\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000\ufeff"
+)
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def stripped(c) -> Column:
+    """The text without white space at its ends."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
+
+
 def normalise_code(c) -> Column:
     """Country code compared without surrounding white space or letter case."""
-    return F.upper(F.trim(_col(c)))
+    return F.upper(stripped(c))
 
 
 def is_blank(c) -> Column:
     """True when the text is NULL or only white space."""
     c = _col(c)
-    return c.isNull() | (F.trim(c) == F.lit(""))
+    return c.isNull() | (stripped(c) == F.lit(""))
 
 
 def parse_date(c) -> Column:
@@ -47,7 +59,7 @@ def parse_integer(c) -> Column:
     ``'12.7'`` gives 12, ``' 12 '`` gives 12, ``''``, ``'n/a'`` and ``'12abc'``
     give NULL, and so does a value outside the bigint range.
     """
-    as_decimal = F.trim(_col(c)).try_cast(_INTEGER_READ_TYPE)
+    as_decimal = stripped(c).try_cast(_INTEGER_READ_TYPE)
     return as_decimal.try_cast("bigint")
 
 
@@ -56,14 +68,9 @@ def parse_decimal(c, precision: int, scale: int = 2) -> Column:
 
     Out-of-range or malformed text is NULL.
     """
-    return F.trim(_col(c)).try_cast(DecimalType(precision, scale))
+    return stripped(c).try_cast(DecimalType(precision, scale))
 
 
 def utc_date(ts) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     return F.to_date(F.to_utc_timestamp(_col(ts), F.current_timezone()))
-
-
-def non_blank_text(c) -> Column:
-    """True when the text has a non-space character (NULL and '' fail)."""
-    return ~is_blank(c)

@@ -350,6 +350,12 @@ def reproduction_rate_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.reproduction_rate_streaks(_panel(spark, data_dir).staged_cases)
 
 
+def excess_growth_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports whose rolling mean doubled within seven reports while the reproduction rate is above 1."""
+    panel = _panel(spark, data_dir)
+    return analysis.excess_growth_alerts(panel.trends, panel.staged_cases)
+
+
 def rolling_fatality_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country and day: case fatality rate over the latest 28 reports."""
     return analysis.rolling_fatality_rate(_panel(spark, data_dir).trends)

@@ -6,7 +6,7 @@ they take the column names they act on.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,19 +14,6 @@ from pyspark.sql import functions as F
 from dailypanel.functions.parsing import is_blank
 
 
-def drop_blank_keys(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Drop rows where any of ``cols`` is NULL or blank after trimming."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & ~is_blank(c)
-    return df.where(cond)
-
-
-def exclude_codes(df: DataFrame, key: str, codes: Sequence[str]) -> DataFrame:
-    """Drop rows whose ``key`` is one of ``codes``."""
-    return df.where(~F.col(key).isin(list(codes)))
-
-
 def drop_negative_rows(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     """Drop the whole row when any of ``cols`` is negative; NULL passes."""
     cond = F.lit(True)
@@ -73,11 +60,6 @@ def running_max(df: DataFrame, key: str, date: str, cols: Sequence[str]) -> Data
     return df.withColumns({c: F.max(c).over(running) for c in cols})
 
 
-def project_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Select, order and rename columns: ``mapping`` is output name -> input column."""
-    return df.select(*[F.col(src).alias(out) for out, src in mapping.items()])
-
-
 def filter_cohort(
     df: DataFrame, date: str, population: str, since, min_population: int
 ) -> DataFrame:
@@ -90,10 +72,9 @@ def filter_cohort(
 
 
 def latest_snapshot(df: DataFrame, date: str) -> DataFrame:
-    """Rows on the table's single greatest ``date``.
+    """Rows on the table's single greatest ``date``; the input is evaluated once.
 
-    The greatest date is a one-row aggregate joined back on equality, so the
-    report stays one plan and the one-row side is broadcast.
+    One task compares all rows, so use it on summaries by date, not on a feed.
     """
-    latest = df.agg(F.max(date).alias("_latest"))
-    return df.join(latest, F.col(date) == F.col("_latest"), "inner").drop("_latest")
+    greatest = F.max(date).over(Window.partitionBy())
+    return df.withColumn("_latest", greatest).where(F.col(date) == F.col("_latest")).drop("_latest")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
-from dailypanel.functions.arithmetic import integer_mean, integer_ratio
+from dailypanel.functions.arithmetic import as_exact, integer_mean, integer_ratio
 
 
 def series(key: str, date: str) -> WindowSpec:
@@ -48,15 +48,18 @@ def rolling_mean(
     f = trailing(key, date, rows)
     out = {}
     for name, src in cols.items():
-        mean = integer_mean(F.sum(src).over(f), F.count(src).over(f), places)
+        mean = integer_mean(F.sum(as_exact(src)).over(f), F.count(src).over(f), places)
         out[name] = mean.cast(types[name]) if types and name in types else mean
     return df.withColumns(out)
 
 
 def running_total(df: DataFrame, key: str, date: str, cols: Mapping[str, str]) -> DataFrame:
-    """Running sums per entity; ``cols`` maps output name to input column."""
+    """Running sums per entity; ``cols`` maps output name to input column.
+
+    A sum beyond the bigint range, as junk counts give, is NULL.
+    """
     f = running(key, date)
-    return df.withColumns({name: F.sum(src).over(f) for name, src in cols.items()})
+    return df.withColumns({name: F.sum(as_exact(src)).over(f).try_cast("bigint") for name, src in cols.items()})
 
 
 def delta_vs_previous(
@@ -87,54 +90,6 @@ def rank_overall(df: DataFrame, measures: Mapping[str, str]) -> DataFrame:
     return df.withColumns(out)
 
 
-def rank_descending(
-    df: DataFrame, measures: Mapping[str, str], partitions: int | None = None
-) -> DataFrame:
-    """Independent descending ranks, NULLs tied last, without a single-task window.
-
-    ``measures`` maps output name to input column; each rank is 1 plus the
-    number of rows with a strictly larger value, as in :func:`rank_overall`.
-    All measures are unpivoted and their distinct values counted in one
-    aggregation (map-side combined).  The counts are range partitioned by
-    (measure, value descending), ranked inside each partition and offset by
-    the counts of earlier partitions of the same measure; only those
-    per-partition totals pass through one task per measure.  Each rank is
-    joined back to the rows on its value, NULL matching NULL.
-
-    Range partitioning samples its input in a separate pass, so use this on
-    stored or checkpointed tables too large to sort in one task; on a lazy
-    plan the sample recomputes the whole input.
-    """
-    spark = df.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    value_type = DecimalType(38, 6)
-    pairs = F.array(
-        *[F.struct(F.lit(name).alias("_m"), F.col(src).cast(value_type).alias("_v")) for name, src in measures.items()]
-    )
-    long = df.select(F.inline(pairs))
-    order = [F.col("_m"), F.col("_v").desc_nulls_last()]
-    values = long.groupBy("_m", "_v").agg(F.count(F.lit(1)).alias("_n"))
-    ranged = values.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
-    earlier_in_part = (
-        Window.partitionBy("_part", "_m").orderBy(F.col("_v").desc_nulls_last())
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    local = ranged.withColumn("_before", F.coalesce(F.sum("_n").over(earlier_in_part), F.lit(0)))
-    totals = ranged.groupBy("_m", "_part").agg(F.sum("_n").alias("_total"))
-    earlier_parts = Window.partitionBy("_m").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_m", "_part", F.coalesce(F.sum("_total").over(earlier_parts), F.lit(0)).alias("_offset")
-    )
-    ranks = local.join(offsets, ["_m", "_part"]).select(
-        "_m", "_v", (F.lit(1) + F.col("_offset") + F.col("_before")).cast("bigint").alias("_rank")
-    )
-    out = df
-    for name, src in measures.items():
-        r = ranks.where(F.col("_m") == name).select(F.col("_v").alias(f"_v_{name}"), F.col("_rank").alias(name))
-        out = out.join(r, out[src].cast(value_type).eqNullSafe(r[f"_v_{name}"]), "left").drop(f"_v_{name}")
-    return out
-
-
 def trailing_min(
     df: DataFrame, key: str, date: str, col: str, out: str, far: int = 28, near: int = 7
 ) -> DataFrame:
@@ -204,18 +159,11 @@ def streaks(
     ).drop("_run_id")
 
 
-def previous_value(df: DataFrame, key: str, date: str, col: str, out: str) -> DataFrame:
-    """The previous row's ``col`` per entity (NULL on the first row)."""
-    return df.withColumn(out, F.lag(col, 1).over(series(key, date)))
-
-
 __all__ = [
     "delta_vs_previous",
     "flag_upcrossing",
     "lag_growth",
     "number_events",
-    "previous_value",
-    "rank_descending",
     "rank_overall",
     "rank_within",
     "rolling_mean",

@@ -21,7 +21,7 @@ from dailypanel.functions.arithmetic import (
     per_million,
     percent_change,
 )
-from dailypanel.functions.parsing import is_blank
+from dailypanel.functions.parsing import is_blank, stripped
 from dailypanel.operators.ordering import top_k_per_group
 from dailypanel.plans.marts import flag_onsets
 from dailypanel.operators.windows import series, streaks
@@ -60,7 +60,7 @@ def continent_daily_trend(staged_cases: DataFrame) -> DataFrame:
     continent and date is the distinct country count.
     """
     rows = staged_cases.where(~is_blank("continent")).select(
-        F.trim("continent").alias("continent"),
+        stripped("continent").alias("continent"),
         DATE,
         F.coalesce("new_cases", F.lit(0)).alias("new_cases"),
         F.coalesce("new_deaths", F.lit(0)).alias("new_deaths"),
@@ -318,8 +318,8 @@ def vaccination_downward_revisions(typed_vaccinations: DataFrame) -> DataFrame:
     wide = typed_vaccinations.select(
         KEY,
         DATE,
-        *[F.col(c).cast(DecimalType(20, 2)).alias(c) for c in CUMULATIVE_VACCINATION_COLUMNS],
-        *[F.max(c).over(before).cast(DecimalType(20, 2)).alias(f"_prior_{c}") for c in CUMULATIVE_VACCINATION_COLUMNS],
+        *[F.col(c).try_cast(DecimalType(20, 2)).alias(c) for c in CUMULATIVE_VACCINATION_COLUMNS],
+        *[F.max(c).over(before).try_cast(DecimalType(20, 2)).alias(f"_prior_{c}") for c in CUMULATIVE_VACCINATION_COLUMNS],
     )
     pairs = ", ".join(f"'{c}', {c}, _prior_{c}" for c in CUMULATIVE_VACCINATION_COLUMNS)
     long = wide.selectExpr(
@@ -539,3 +539,23 @@ def vaccination_pace(staged_vaccinations: DataFrame) -> DataFrame:
         F.datediff("reached_30_date", "reached_10_date").cast("bigint").alias("days_10_to_30"),
         F.datediff("reached_60_date", "reached_30_date").cast("bigint").alias("days_30_to_60"),
     )
+
+
+def excess_growth_alerts(trends: DataFrame, staged_cases: DataFrame, threshold_pct: int = 100) -> DataFrame:
+    """Reports whose rolling mean grew past a threshold within seven reports while cases reproduce.
+
+    Growth compares ``cases_7day_avg`` with the same country's value seven rows
+    earlier and must exceed ``threshold_pct``, exactly and before rounding; the
+    reproduction rate of that day must exceed 1.
+    """
+    base = F.lag("cases_7day_avg", 7).over(series(KEY, DATE))
+    grown = (F.col("cases_7day_avg") - F.col("base_7day_avg")) * 100 > F.col("base_7day_avg") * threshold_pct
+    tenths = [(F.col(c) * 10).cast("bigint") for c in ("cases_7day_avg", "base_7day_avg")]
+    alerts = trends.withColumn("base_7day_avg", base).where((F.col("base_7day_avg") > 0) & grown)
+    rates = staged_cases.where("reproduction_rate > 1").select(
+        KEY, DATE, F.col("reproduction_rate").cast(DecimalType(6, 2)).alias("reproduction_rate")
+    )
+    return alerts.join(rates, [KEY, DATE]).select(
+        KEY, "location", DATE, "new_cases", "cases_7day_avg", "base_7day_avg",
+        percent_change(*tenths, 1).cast(DecimalType(20, 1)).alias("growth_pct"), "reproduction_rate",
+    )

@@ -96,9 +96,7 @@ def country_leaderboard(summary: DataFrame) -> DataFrame:
 
     Ranks are descending with NULL tied last.  They use one window over the
     summary, which holds one row per country: sorting those rows in one task
-    is cheaper than the sampling pass a range-partitioned rank
-    (:func:`rank_descending`) needs, since that pass would recompute the
-    summary from the raw feed unless the summary is already stored.
+    is cheap.
     """
     df = summary.withColumns(
         {
@@ -193,13 +191,11 @@ def vaccination_vs_cases(trends: DataFrame, summary: DataFrame) -> DataFrame:
 def coverage_tier_summary(vacc_vs_cases: DataFrame) -> DataFrame:
     """On the view's latest date, per tier: countries and mean cases, fatality, coverage.
 
-    The latest date is a one-row aggregate joined back on equality
-    (:func:`latest_snapshot`), so the whole report is one plan and the view's
-    shuffles are shared.
+    All dates are summed up first; the latest is then picked from that small
+    result, so the view is computed once.
     Means are exact over rows, skip NULL and are rounded to 0, 3 and 1 places.
     """
-    day = latest_snapshot(vacc_vs_cases, "report_date")
-    grouped = day.groupBy("vacc_tier").agg(
+    daily = vacc_vs_cases.groupBy("report_date", "vacc_tier").agg(
         F.count_distinct("iso_code").alias("countries"),
         F.sum("cases_7day_avg").alias("_s_cases"),
         F.count("cases_7day_avg").alias("_n_cases"),
@@ -208,7 +204,7 @@ def coverage_tier_summary(vacc_vs_cases: DataFrame) -> DataFrame:
         F.sum("pct_fully_vaccinated").alias("_s_pct"),
         F.count("pct_fully_vaccinated").alias("_n_pct"),
     )
-    out = grouped.select(
+    out = latest_snapshot(daily, "report_date").select(
         "vacc_tier",
         "countries",
         mean_of("_s_cases", "_n_cases", 0).cast(DecimalType(20, 0)).alias("avg_daily_cases"),

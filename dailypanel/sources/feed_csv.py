@@ -76,8 +76,12 @@ def without_carriage_return(line: Column) -> Column:
 
 
 def field_count(line: Column) -> Column:
-    """Number of comma-separated fields, ignoring commas inside quotes."""
-    unquoted = F.regexp_replace(line, '"([^"]|"")*"', "")
+    """Number of comma-separated fields, ignoring commas inside quoted fields.
+
+    As in landing, a quote opens a field only at its start, a doubled quote is
+    text, and a quote left open takes the rest of the line.
+    """
+    unquoted = F.regexp_replace(F.replace(line, F.lit('""'), F.lit("")), '(^|,)"[^"]*+("|$)', "$1")
     return F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1
 
 

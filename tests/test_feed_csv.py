@@ -167,3 +167,10 @@ def test_file_audit_matches_reference_counts(spark, small_dir, odd_dir):
         ]
         got = _rows(jobs.feed_file_audit(spark, folder))
         assert not diff(got, want), diff(got, want)
+
+
+def test_field_count_agrees_with_landing(spark):
+    lines = ['5" x,y,6" z', 'a,"b,c', 'a,"b ""x"", c",d', '"",b', '"a,b",c', "", 'a,"' + "y," * 50_000 + '",c']
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    counts = [r[0] for r in df.orderBy("i").select(field_count(F.col("line"))).collect()]
+    assert counts == [3, 2, 3, 2, 2, 1, 3]

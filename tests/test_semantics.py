@@ -8,10 +8,11 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from builders import LOADED, case_rows, days, lookup_rows, vaccination_rows
-from dailypanel.functions.arithmetic import coverage_tier
-from dailypanel.functions.parsing import parse_date, parse_decimal, parse_integer
+from dailypanel.functions.arithmetic import coverage_tier, per_million
+from dailypanel.functions.parsing import normalise_code, parse_date, parse_decimal, parse_integer
 from dailypanel.operators.windows import rank_overall
 from dailypanel.plans import marts, staging, views
+from dailypanel.plans.analysis import excess_growth_alerts
 from dailypanel.plans.panel import Panel
 
 D = dt.date.fromisoformat
@@ -232,17 +233,33 @@ def test_too_wide_fatality_rate_is_reported_not_fatal(spark):
     assert p.summary.collect()[0]["case_fatality_rate"] is None
 
 
-def test_distributed_rank_equals_the_window_rank(spark):
-    import random
+def test_per_million_rounds_once(spark):
+    df = spark.createDataFrame([(142_857_151, 1_000_000_007), (-142_857_151, 1_000_000_007), (1, 20_000_000), (5, 0)], "n long, d long")
+    got = [r[0] for r in df.select(per_million("n", "d")).collect()]
+    assert got == [Decimal("142857.1"), Decimal("-142857.1"), Decimal("0.1"), None]
 
-    from dailypanel.operators.windows import rank_descending
 
-    rng = random.Random(7)
-    rows = [(f"k{i}", rng.choice([None, 1, 2, 2, 3, 5, 8, 8, 8, 13])) for i in range(200)]
-    df = spark.createDataFrame(rows, "k string, v long")
-    df = df.withColumn("w", F.when(F.col("v").isNotNull(), -F.col("v") / 2))
-    measures = {"r": "v", "s": "w"}
-    want = {r["k"]: (r["r"], r["s"]) for r in rank_overall(df, measures).collect()}
-    for parts in (1, 3, 16):
-        got = {r["k"]: (r["r"], r["s"]) for r in rank_descending(df, measures, parts).collect()}
-        assert got == want
+def test_junk_counts_do_not_stop_the_trends(spark):
+    # Made-up junk: two counts whose sum exceeds a bigint.
+    rows = [{"iso_code": "AAA", "report_date": f"2021-01-0{d}", "new_cases": 9 * 10**18} for d in (1, 2)]
+    p = Panel(case_rows(spark, rows), vaccination_rows(spark, []), lookup_rows(spark, []))
+    assert [r["cumulative_cases"] for r in p.trends.orderBy("report_date").collect()] == [9 * 10**18, None]
+
+
+def test_codes_lose_all_surrounding_white_space(spark):
+    df = spark.createDataFrame([("\tabc\u00a0",), ("\u3000 x y ",)], "c string")
+    assert [r[0] for r in df.select(normalise_code("c")).collect()] == ["ABC", "X Y"]
+
+
+def test_growth_alerts(spark):
+    # Means of 10.0 for eight days, then a day of 150 new cases: (6 * 10 + 150) / 7 = 30.0, so +200.0 %.
+    cases = [10] * 8 + [150, 0, 0]
+    rates = ["1.2"] * 8 + ["1.01", "1.00", None]
+    rows = [
+        {"iso_code": "AAA", "report_date": f"2021-01-{d:02d}", "new_cases": n, "reproduction_rate": r}
+        for d, (n, r) in enumerate(zip(cases, rates), 1)
+    ]
+    p = Panel(case_rows(spark, rows), vaccination_rows(spark, []), lookup_rows(spark, []))
+    alerts = excess_growth_alerts(p.trends, p.staged_cases).collect()
+    assert [(str(r["report_date"]), str(r["growth_pct"]), str(r["reproduction_rate"])) for r in alerts] == [("2021-01-09", "200.0", "1.01")]
+    assert excess_growth_alerts(p.trends, p.staged_cases, 200).collect() == []
