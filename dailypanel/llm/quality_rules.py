@@ -212,11 +212,12 @@ def judge_quality(df: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text
 def keep_good_documents(df: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``df`` without the documents that fail; all columns stay as they are.
 
-    Texts are judged where they are read.  Counting twice costs less than
-    sending every text through a join with its verdict.
+    Rows are written once beside their statistics, so no text is counted twice
+    or sent through a join with its verdict.  The written table also keeps the
+    counting apart from the rules: as one plan, Spark would repeat the whole
+    count in every condition that tests it.
     """
-    docs = df.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    statistics = with_text_statistics(docs).drop("text")  # small rows, so the join with the labels is cheap
-    rules = learn_rules(statistics.join(labels.select("doc_id", "quality"), "doc_id"))
-    judged = with_verdict(with_text_statistics(df.select(F.struct(*df.columns).alias("row"), F.col(text).alias("text"))), rules)
-    return judged.where("kept").select("row.*")
+    rows = df.select(F.struct(*df.columns).alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    rows = stored(with_text_statistics(rows).drop("text"), "judged-documents")
+    rules = learn_rules(rows.drop("row").join(labels.select("doc_id", "quality"), "doc_id"))
+    return with_verdict(rows, rules).where("kept").select("row.*")
