@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dailypanel.functions.parsing import is_blank
 
 
-def drop_negative_rows(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+def drop_negative_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Drop the whole row when any of ``cols`` is negative; NULL passes."""
     cond = F.lit(True)
     for c in cols:

@@ -42,10 +42,12 @@ from dailypanel.schemas import (
     STAGED_VACCINATION_COLUMNS,
     VACCINATION_FEED_FIELDS,
 )
+from dailypanel.sources.storage import write_and_reread
 
 CODE = "_code"
 DATE = "_date"
 REASON = "reason"
+ROW = "_row"
 
 BLANK_KEY = "blank_key"
 AGGREGATE = "aggregate"
@@ -140,47 +142,22 @@ def quarantine_rows(
     winner all appear except the one staging keeps, so quarantined plus staged
     rows equal the landed rows.
 
-    Competing rows are joined to their key's winner; a key that holds a large
-    share of the feed is split across tasks by adaptive skew-join handling
-    rather than gathered into one task.
+    The classified feed is written once with a number for each row, which also
+    decides between identical copies.  Winners are then taken out by that
+    number: it is unique, so a key with very many rows is no hot join key, and
+    rejected rows pass through no join at all.
     """
     landed = [*fields, LOAD_TIME]
-    classified = classify_rows(raw, exclude)
-    winners = winning_deliveries(raw, fields, exclude)
-    packed_winner = winners.select(
-        CODE, DATE, F.struct(*[F.col(c) for c in landed]).alias("_winner")
-    )
-    # Rejected rows have no winner to meet (blank or unparsed keys, excluded
-    # codes), so one left join carries every landed row past its key's winner.
-    paired = classified.join(packed_winner, [CODE, DATE], "left")
-    row = F.struct(*[F.col(c) for c in landed])
-    is_winner = F.col(REASON).isNull() & row.eqNullSafe(F.col("_winner"))
-    losers = paired.where(~is_winner).select(
-        *landed, F.coalesce(F.col(REASON), F.lit(SUPERSEDED)).alias(REASON)
-    )
-
-    copies = paired.where(is_winner).groupBy(CODE, DATE).agg(
-        F.count(F.lit(1)).alias("_copies"), F.first("_winner").alias("_winner")
-    )
+    numbered = classify_rows(raw, exclude).withColumn(ROW, F.monotonically_increasing_id())
+    rows = write_and_reread(numbered.select(CODE, DATE, REASON, ROW, *landed), "classified-rows")
+    competing = rows.where(F.col(REASON).isNull())
+    winners = latest_per_key(competing, [CODE, DATE], [LOAD_TIME, *fields, ROW])
+    superseded = competing.join(winners.select(ROW), ROW, "left_anti")
+    out = rows.where(F.col(REASON).isNotNull()).select(*landed, REASON)
+    out = out.unionByName(superseded.select(*landed, F.lit(SUPERSEDED).alias(REASON)))
     if negative_of is not None:
-        dropped = negative_of(lambda name: F.col("_winner").getField(name))
-    else:
-        dropped = F.lit(False)
-    repeated = copies.select(
-        F.col("_winner"),
-        F.array_repeat(F.lit(SUPERSEDED), (F.col("_copies") - 1).cast("int")).alias("_r"),
-        dropped.alias("_dropped"),
-    )
-    extra = repeated.select(
-        "_winner",
-        F.when(F.col("_dropped"), F.concat(F.col("_r"), F.array(F.lit(NEGATIVE))))
-        .otherwise(F.col("_r"))
-        .alias("_r"),
-    )
-    exploded = extra.select("_winner", F.explode("_r").alias(REASON)).select(
-        *[F.col("_winner").getField(c).alias(c) for c in landed], REASON
-    )
-    return losers.unionByName(exploded)
+        out = out.unionByName(winners.where(negative_of(F.col)).select(*landed, F.lit(NEGATIVE).alias(REASON)))
+    return out
 
 
 def case_is_negative(value) -> Column:

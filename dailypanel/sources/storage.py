@@ -53,6 +53,16 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def write_and_reread(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the work root and read back.
+
+    Later steps read only the columns they need and don't compute ``df`` again.
+    """
+    folder = fresh_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def _versions(spark: SparkSession, path: str) -> list[tuple[int, bool]]:
     fs, hpath, jvm = _fs_and_path(spark, path)
     if not fs.exists(hpath):

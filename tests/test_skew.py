@@ -56,3 +56,13 @@ def test_deduplication_reduces_before_the_shuffle(spark):
     plan = staging.stage_cases(df)._jdf.queryExecution().executedPlan().toString()
     below_shuffle = plan.split("Exchange hashpartitioning(_code", 1)[1]
     assert "partial_max" in below_shuffle
+
+
+def test_quarantine_never_gathers_a_hot_key(spark):
+    tuples, _ = _skewed_feed(spark)
+    df = spark.createDataFrame(tuples + tuples[-5:], CASE_LANDED_SCHEMA).repartition(6)
+    found = staging.quarantine_cases(df)
+    assert found.count() + staging.stage_cases(df).count() == len(tuples) + 5
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert joins and all("_row" in line and "_code" not in line for line in joins)
