@@ -8,7 +8,7 @@ open sequences of every gap at hand, so later pieces fill them exactly.
 Only piece lengths are packed, never texts.  Pieces are dealt to tasks at
 random; each task packs its share and hands the pieces of sequences that are
 still open to a later level with fewer tasks, until one level is small enough
-for a single task.
+for a single task or packing again no longer fills sequences.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ MAX_WORDS = 600_000
 
 #: A sequence with more than this share free is packed again at the next level.
 OPEN_SHARE = 0.01
+#: A level that leaves more than this share of its pieces in open sequences is the last: they have no partners.
+STUCK_SHARE = 0.8
 
 
 _SYMBOLS = {byte: symbol for symbol, byte in byte_symbols().items()}
@@ -168,7 +170,7 @@ def sum_of_squares_packing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarr
 
 
 def _pack(pieces: DataFrame, capacity: int, level: int, tasks: int) -> DataFrame:
-    """One level: each task packs its share; sequences still open get no number unless this is the last level."""
+    """One level: each task packs its share and marks the pieces of sequences that are still open."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = list(batches)
@@ -178,13 +180,14 @@ def _pack(pieces: DataFrame, capacity: int, level: int, tasks: int) -> DataFrame
         lengths = share["length"].to_numpy()
         sequence, offset = sum_of_squares_packing(lengths, capacity)
         free = capacity - np.bincount(sequence, lengths)
-        left = (free > OPEN_SHARE * capacity)[sequence] & (tasks > 1)
+        left = (free > OPEN_SHARE * capacity)[sequence]
         number = (level << 52) + (TaskContext.get().partitionId() << 32) + sequence
-        share = share.append_column("sequence_id", pa.array(number, pa.int64(), mask=left))
-        yield from share.append_column("offset", pa.array(offset, pa.int64(), mask=left)).to_batches(65_536)
+        for name, values in {"sequence_id": number, "offset": offset, "open": left}.items():
+            share = share.append_column(name, pa.array(values))
+        yield from share.to_batches(65_536)
 
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
-    return pieces.repartition(tasks).mapInArrow(pack, f"{fields}, sequence_id bigint, offset bigint")
+    return pieces.repartition(tasks).mapInArrow(pack, f"{fields}, sequence_id bigint, offset bigint, open boolean")
 
 
 def pack_documents(
@@ -203,16 +206,21 @@ def pack_documents(
     pieces = tokenised_pieces(docs, tokenizer_path, length, end_id, "text", keep_ids)
     pieces = stored(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
     rest, placed, level = pieces.drop("ids"), [], 0
+    count = rest.count()
     while True:
-        tasks = -(-rest.count() // SHARE) or 1
+        tasks = -(-count // SHARE) or 1
         packed = _pack(rest, length, level, tasks)
         if tasks == 1:
             placed.append(packed)
             break
         packed = stored(packed, "packed")
-        placed.append(packed.where("sequence_id is not null"))
-        rest, level = packed.where("sequence_id is null").drop("sequence_id", "offset"), level + 1
-    whole = reduce(DataFrame.unionByName, placed)
+        left = packed.where("open").count()
+        if left > STUCK_SHARE * count:
+            placed.append(packed)
+            break
+        placed.append(packed.where("not open"))
+        rest, count, level = packed.where("open").drop("sequence_id", "offset", "open"), left, level + 1
+    whole = reduce(DataFrame.unionByName, placed).drop("open")
     if keep_ids:
         whole = whole.join(pieces.select("row", "ids"), "row")
     return whole.drop("row")

@@ -28,5 +28,25 @@ def test_sequences_hold_every_document(spark, monkeypatch):
     assert len(whole) <= 1.05 * tokens / 128 + 1
 
 
+def test_pieces_without_partners_end_the_packing(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARE", 20)
+    pack = packing._pack
+
+    def counted(pieces, capacity, level, tasks):
+        assert level < 5, "the same pieces are packed again and again"
+        return pack(pieces, capacity, level, tasks)
+
+    monkeypatch.setattr(packing, "_pack", counted)
+    df = documents(spark, ["one two three " * 25] * 90 + ["one"] * 30)  # 76 tokens each, and short ones
+    rows = packing.pack_documents(df, tokenizer("word_bpe_49k.json"), length=128).collect()
+    assert len(rows) == df.count()
+    filled = {}
+    for r in sorted(rows, key=lambda r: r["offset"]):
+        assert r["offset"] == filled.get(r["sequence_id"], 0)  # no gaps and no overlaps
+        filled[r["sequence_id"]] = r["offset"] + r["length"]
+    assert 64 < max(filled.values()) <= 128
+    assert 90 <= len(filled) <= 95
+
+
 def test_empty_table(spark):
     assert packing.pack_documents(documents(spark, ["a", "b"]).limit(0), tokenizer("word_bpe_49k.json")).collect() == []
