@@ -78,19 +78,21 @@ def plain_spans(text: str) -> list[Span]:
 _LOOKALIKES = str.maketrans("аеорсухіјѕԁһкмтвнАЕОРСУХІЈЅКМТВНαορνικτΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aeopcyxijsdhkmtbhAEOPCYXIJSKMTBHaopviktABEZHIKMNOPTYX")
 #: Full-width forms repeat ASCII at a fixed distance.
 _LOOKALIKES |= {code + 0xFEE0: code for code in range(0x21, 0x7F)}
-_NON_ASCII_LOOKALIKE = re.compile("[" + "".join(map(chr, _LOOKALIKES)) + "]")
 
 _NUMBERS = {w: str(i) for i, w in enumerate("zero one two three four five six seven eight nine".split())} | {"oh": "0"}
 _NUMBER = "|".join(_NUMBERS)
+#: White space from where it begins, so that long runs of it cost no retries.
+_GAP = r"(?:(?<!\s)\s++)?"
 #: What the transducer rewrites: seven or more digits of which some are spelled, and at/dot words.
+#: None of them begins inside a word, where most tries are saved.
 _DISGUISE = re.compile(
-    rf"""(?P<at>\s*[(\[{{<]\s*(?:at|@)\s*[)\]}}>]\s*)
-    | (?P<dot>\s*[(\[{{<]\s*(?:dot|\.)\s*[)\]}}>]\s*)
+    rf"""(?!\B\w)(?:
+    (?P<at>{_GAP}[(\[{{<]\s*(?:at|@)\s*[)\]}}>]\s*)
+    | (?P<dot>{_GAP}[(\[{{<]\s*(?:dot|\.)\s*[)\]}}>]\s*)
     | (?P<host>(?<=[a-z0-9_])\s+at\s+[a-z0-9-]+(?:\s+dot\s+[a-z0-9-]+)+\b)
-    | (?P<digits>(?:\bplus\s+|\+\s*)?\b(?:{_NUMBER}|[0-9])(?:[\s-]+(?:{_NUMBER}|[0-9])\b){{6,}})""",
+    | (?P<digits>(?:\bplus\s+|\+\s*)?\b(?:{_NUMBER}|[0-9])(?:[\s-]+(?:{_NUMBER}|[0-9])\b){{6,}}))""",
     re.IGNORECASE | re.VERBOSE,
 )
-_HINT = re.compile(r"[(\[{<]\s*(?:at|@|dot)\s*[)\]}>]|\sdot\s|\b(?:" + _NUMBER + r")[\s-]+(?:" + _NUMBER + r")\b", re.IGNORECASE)
 _SPELLED = re.compile(rf"\bplus\b|\+|{_NUMBER}|[0-9]", re.IGNORECASE)
 
 
@@ -153,9 +155,9 @@ def rewrite(text: str) -> Rewritten:
 def all_spans(text: str) -> tuple[list[Span], list[Span]]:
     """(plain spans, all spans); a disguised identifier counts where no plain one of its kind covers it."""
     plain = plain_spans(text)
-    if not (_HINT.search(text) or not text.isascii() and _NON_ASCII_LOOKALIKE.search(text)):
-        return plain, plain
     undone = rewrite(text)
+    if undone.text == text:
+        return plain, plain
     ends = {(s.kind, s.start): s.end for s in plain}
     starts = sorted(ends)
     more = []

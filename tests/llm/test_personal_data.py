@@ -52,6 +52,20 @@ def test_disguised_identifiers_map_back_to_the_source(kind, disguised):
     assert (kind, disguised) in found
 
 
+# Made-up identifiers again; nothing else in these texts is disguised.
+@pytest.mark.parametrize("kind, disguised", [
+    ("email", "ann@example[.]org"),
+    ("ip", "192[.]168[.]0[.]1"),
+    ("phone", "plus 4 4 2 0 7 9 4 6 0 9 5 8"),
+    ("phone", "+ four 4 two 0 seven 9 four 6 oh 9 five 8"),
+    ("card", "four 1 one 1 one 1 one 1 one 1 one 1 one 1 one 1"),
+])
+def test_a_disguise_is_found_whatever_else_the_text_holds(kind, disguised):
+    start = len("write ")
+    for text in (f"write {disguised}, please", f"write {disguised}, please (at) noon", f"write {disguised}, plеase"):
+        assert personal_data.Span(kind, start, start + len(disguised)) in personal_data.all_spans(text)[1], text
+
+
 def plain_free(text):
     return not [s for s in plain(text) if text[s[1] : s[2]] in text and s[0] != "email"]
 
