@@ -83,13 +83,18 @@ _NUMBERS = {w: str(i) for i, w in enumerate("zero one two three four five six se
 _NUMBER = "|".join(_NUMBERS)
 #: White space from where it begins, so that long runs of it cost no retries.
 _GAP = r"(?:(?<!\s)\s++)?"
-#: What the transducer rewrites: seven or more digits of which some are spelled, and at/dot words.
+_AT = rf"{_GAP}[(\[{{<]\s*(?:at|@)\s*[)\]}}>]\s*"
+_DOT = rf"{_GAP}[(\[{{<]\s*(?:dot|\.)\s*[)\]}}>]\s*"
+_HOST_DOT = re.compile(rf"{_DOT}|\s++dot\s++", re.IGNORECASE)
+_LABELS = r"[a-z0-9-]++(?:\.[a-z0-9-]++)*+"
+#: What the transducer rewrites: seven or more digits of which some are spelled, and at/dot words.  A bare "dot"
+#: counts in a host and between numbers, a bare "at" before a host with a disguised dot.
 #: None of them begins inside a word, where most tries are saved.
 _DISGUISE = re.compile(
     rf"""(?!\B\w)(?:
-    (?P<at>{_GAP}[(\[{{<]\s*(?:at|@)\s*[)\]}}>]\s*)
-    | (?P<dot>{_GAP}[(\[{{<]\s*(?:dot|\.)\s*[)\]}}>]\s*)
-    | (?P<host>(?<=[a-z0-9_])\s+at\s+[a-z0-9-]+(?:\s+dot\s+[a-z0-9-]+)+\b)
+    (?P<host>(?P<to>{_AT}|@|(?<=[a-z0-9_])\s++at\s++){_LABELS}(?:(?:{_HOST_DOT.pattern}){_LABELS})+)
+    | (?P<at>{_AT})
+    | (?P<dot>{_DOT}|(?<=[0-9])\s++dot\s++(?=[0-9]))
     | (?P<digits>(?:\bplus\s+|\+\s*)?\b(?:{_NUMBER}|[0-9])(?:[\s-]+(?:{_NUMBER}|[0-9])\b){{6,}}))""",
     re.IGNORECASE | re.VERBOSE,
 )
@@ -134,15 +139,18 @@ def rewrite(text: str) -> Rewritten:
     text = text.translate(_LOOKALIKES)  # one character each, so positions stay
     for m in _DISGUISE.finditer(text):
         emit(text[done : m.start()], done, m.start(), True)
-        if m["at"]:
+        if m["host"]:
+            emit("@", *m.span("to"), False)
+            at = m.end("to")
+            for dot in _HOST_DOT.finditer(text, at, m.end()):
+                emit(text[at : dot.start()], at, dot.start(), True)
+                emit(".", *dot.span(), False)
+                at = dot.end()
+            emit(text[at : m.end()], at, m.end(), True)
+        elif m["at"]:
             emit("@", *m.span(), False)
         elif m["dot"]:
             emit(".", *m.span(), False)
-        elif m["host"]:
-            at = m.start()
-            for word in re.finditer(r"\S+", m[0]):
-                spelled = {"at": "@", "dot": "."}.get(word[0].lower())
-                emit(spelled or word[0], at + word.start(), at + word.end(), not spelled)
         else:
             for word in _SPELLED.finditer(m[0]):
                 digit = {"plus": "+"}.get(word[0].lower()) or _NUMBERS.get(word[0].lower(), word[0])

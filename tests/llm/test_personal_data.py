@@ -41,6 +41,11 @@ def test_plain_spans_equal_the_patterns():
 @pytest.mark.parametrize("kind, disguised", [
     ("email", "ann (at) example (dot) org"),
     ("email", "ann.lee at mail dot example dot org"),
+    ("email", "ann (at) example dot org"),
+    ("email", "ann@example dot org"),
+    ("email", "ann [at] mail.example dot org"),
+    ("email", "ann at example (dot) org"),
+    ("ip", "192 dot 168 dot 0 dot 1"),
     ("email", "аnn@exаmple.org"),
     ("phone", "plus four four two zero seven nine four six oh nine five eight"),
     ("ip", "１９２.１６８.０.１"),
@@ -71,7 +76,7 @@ def plain_free(text):
 
 
 def test_prose_has_none():
-    for text in ["we met at noon, and dot com was young", "one two three go", prose(5, 400), "at (at) at"]:
+    for text in ["we met at noon, and dot com was young", "one two three go", "the dot on line 3 dot 4", prose(5, 400), "at (at) at"]:
         assert personal_data.all_spans(text)[1] == []
 
 
