@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dailypanel.llm.common import stored
@@ -25,20 +25,43 @@ BITS = 5
 BLOCK = 50_000
 
 
-def as_number(column: Column, kind: str) -> Column:
-    """A number that grows with the value; texts count by their first six bytes."""
-    if kind != "string":
-        return column.cast("double")
-    return F.conv(F.rpad(F.hex(F.substring(column.cast("binary"), 1, 6)), 12, "0"), 16, 10).cast("double")
+def text_edges(df: DataFrame, column: str, bits: int = BITS) -> list[str]:
+    """Texts that part a text column into 2**bits cells, in order and repeated where cells stay empty.
+
+    A value takes room by its documents and as one of the distinct values, so
+    that rare values get cells of their own as long as there are few values.
+    Distinct values are ranked in runs of neighbours, one task for each run.
+    """
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("n"))
+    values = stored(counts.repartitionByRange(column).withColumn("run", F.spark_partition_id()), "text-counts")
+    total, distinct = values.agg(F.sum("n"), F.count("*")).first()
+    if not distinct:
+        return []
+    values = values.withColumn("room", F.col("n") / (2 * total) + 1 / (2 * distinct))
+    earlier = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)  # one row for each run
+    runs = values.groupBy("run").agg(F.sum("room").alias("room"))
+    runs = runs.select("run", F.coalesce(F.sum("room").over(earlier), F.lit(0.0)).alias("before"))
+    inside = Window.partitionBy("run").orderBy(column).rowsBetween(Window.unboundedPreceding, -1)
+    place = F.col("before") + F.coalesce(F.sum("room").over(inside), F.lit(0.0))
+    cell = F.least(F.floor(place * 2**bits + 1e-6), F.lit(2**bits - 1))  # sums may fall just short of a whole number
+    first = values.join(F.broadcast(runs), "run").select(column, cell.alias("cell")).groupBy("cell").agg(F.min(column))
+    edges: list[str] = []
+    for number, text in sorted(first.collect()):
+        edges += [text] * (number - len(edges))
+    return edges
 
 
 def quantised(df: DataFrame, columns: Sequence[str], bits: int = BITS) -> DataFrame:
     """``df`` with each column replaced by its quantile, from 0 to 2**bits - 1; nulls are 0.
 
-    Only the quantiles' edges, 2**bits - 1 numbers for each column, reach the driver.
+    Texts are ranked by their whole values.  Only the quantiles' edges, 2**bits - 1
+    values for each column, reach the driver.
     """
     shares = [i / 2**bits for i in range(1, 2**bits)]
-    edges = df.agg(*[F.percentile_approx(c, shares, 10_000).alias(c) for c in columns]).first()
+    kinds = dict(df.dtypes)
+    edges = {c: text_edges(df, c, bits) for c in columns if kinds[c] == "string"}
+    if numbers := [c for c in columns if c not in edges]:
+        edges |= df.agg(*[F.percentile_approx(c, shares, 10_000).alias(c) for c in numbers]).first().asDict()
     above = lambda c: sum(((F.col(c) >= e).cast("int") for e in sorted(edges[c] or [])), F.lit(0))
     return df.withColumns({c: F.coalesce(above(c), F.lit(0)) for c in columns})
 
@@ -92,7 +115,7 @@ def assign_shards(df: DataFrame, shards: int, columns: Sequence[str], doc_id: st
         F.col(doc_id).alias("doc_id"),
         (F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint") + 1).alias("size"),
         F.crc32(F.coalesce(F.col(text), F.lit("")).cast("binary")).alias("text_crc32"),
-        *[as_number(F.col(c), kinds[c]).alias(f"d{i}") for i, c in enumerate(columns)],
+        *[F.col(c).cast("string" if kinds[c] == "string" else "double").alias(f"d{i}") for i, c in enumerate(columns)],
     )
     dimensions = [f"d{i}" for i in range(len(columns))]
     narrow = quantised(stored(narrow, "document-sizes"), dimensions)

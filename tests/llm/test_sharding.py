@@ -1,5 +1,7 @@
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from dailypanel.llm import sharding
 from texts import ODD, documents, prose
 
@@ -24,6 +26,24 @@ def test_shards_are_even_and_without_gaps(spark, monkeypatch):
     assert sharding.assign_shards(df.limit(0), 16, ["kind"]).collect() == []
 
 
+def test_texts_with_a_common_start_are_told_apart(spark):
+    source = "concat('https://crawl.example/', CASE WHEN id % 100 = 7 THEN 'b' WHEN id % 2 = 0 THEN 'a' ELSE 'c' END)"
+    df = spark.range(1600).selectExpr("id AS doc_id", "string(id) AS text", f"{source} AS source")
+    placed = sharding.assign_shards(df, 16, ["source"]).join(df.drop("text"), "doc_id")
+    shards = {r["source"][-1]: r["n"] for r in placed.groupBy("source").agg(F.countDistinct("shard").alias("n")).collect()}
+    assert shards == {"a": 8, "b": 1, "c": 8}
+
+
+def test_cells_follow_the_order_of_many_texts(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so that values are ranked in several runs
+    try:
+        df = spark.range(640).selectExpr("format_string('https://crawl.example/%04d', id) AS page", "id")
+        rows = sharding.quantised(df, ["page"]).orderBy("id").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [r["page"] for r in rows] == [i // 20 for i in range(640)]
+
+
 def test_written_shards_span_narrow_ranges(spark, tmp_path):
     df = spark.range(4000).selectExpr("id AS doc_id", "string(id) AS text", "id % 64 AS a", "id div 64 AS b")
     sharding.write_shards(df, sharding.assign_shards(df, 16, ["a", "b"]), str(tmp_path / "shards"))
