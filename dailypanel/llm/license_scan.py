@@ -1,10 +1,11 @@
 """Finds licence statements in texts with a positional index of rare words.
 
-The phrases of the licence templates are indexed by word and position.  Of each
-phrase only its rarest word is looked up in a text; the frequencies are counted
-over all texts.  Where that word stands, the positions of the phrase's other
-words, shifted by their place in it, are intersected: what is left are exactly
-the places where the phrase stands.  A template is found where all its key
+Postings lead from a word to the phrases of which it is the rarest word, and its
+position there; the frequencies are counted over all texts.  A text's licence
+words are looked up in them, so common ones alone lead to no phrase.  Where a
+phrase's rarest word stands, the positions of its other words, shifted by their
+place in it, are intersected: what is left are exactly the places where the
+phrase stands.  A template is found where all its key
 phrases stand; its score is the share of its words that stand at the same
 relative positions.
 """
@@ -12,6 +13,7 @@ relative positions.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -59,31 +61,46 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_WORD_BYTES).split()
 
 
+Phrase = tuple[bytes, ...]
+
+
+def _phrase(text: str) -> Phrase:
+    return tuple(text.encode().split())
+
+
 class LicenceIndex:
-    """Postings of all phrases and templates, each anchored at its rarest word."""
+    """Postings from each phrase's rarest word to the phrase, and from a template's first key phrase to the template."""
 
     def __init__(self, frequency: dict[bytes, int], texts: int):
         self.rarity = lambda word: math.log((1 + texts) / (1 + frequency.get(word, 0)))
-        self.phrases = {label: self._anchored(phrase.encode().split()) for label, phrase in BASE_PHRASES.items()}
-        self.templates = [
-            (t.label, t.wording.encode().split(), [(self._anchored(k.encode().split()), t.wording.encode().split()) for k in t.keys])
-            for t in TEMPLATES
-        ]
+        self.phrases = {label: _phrase(phrase) for label, phrase in BASE_PHRASES.items()}
+        self.templates: dict[Phrase, list[tuple[str, Phrase, list[Phrase]]]] = {}
+        for t in TEMPLATES:
+            keys = [_phrase(k) for k in t.keys]
+            self.templates.setdefault(keys[0], []).append((t.label, _phrase(t.wording), keys))
+        self.postings: dict[bytes, list[tuple[Phrase, int]]] = {}
+        for phrase in dict.fromkeys([*self.phrases.values(), *(_phrase(k) for t in TEMPLATES for k in t.keys)]):
+            rarest = max(range(len(phrase)), key=lambda i: self.rarity(phrase[i]))
+            self.postings.setdefault(phrase[rarest], []).append((phrase, rarest))
         self.words = vocabulary()
 
-    def _anchored(self, phrase: list[bytes]) -> tuple[list[bytes], int]:
-        return phrase, max(range(len(phrase)), key=lambda i: self.rarity(phrase[i]))
-
-    def places(self, at: dict[bytes, set[int]], anchored: tuple[list[bytes], int]) -> list[int]:
-        """Where a phrase starts, from the positions of its words."""
-        phrase, anchor = anchored
-        starts = {i - anchor for i in at.get(phrase[anchor], ())}
-        for k in sorted(range(len(phrase)), key=lambda k: -self.rarity(phrase[k])):
-            if not starts:
-                break
-            here = at.get(phrase[k], set())
-            starts = {s for s in starts if s + k in here}
-        return sorted(starts)
+    def candidates(self, words: Iterable[bytes]) -> list[tuple[Phrase, int]]:
+        """The phrases whose rarest word is among the words, and its position in them."""
+        return [posting for word in words for posting in self.postings.get(word, ())]
+
+    def places(self, at: dict[bytes, set[int]]) -> dict[Phrase, list[int]]:
+        """Where each phrase that stands in a text starts, from the positions of the text's licence words."""
+        found = {}
+        for phrase, rarest in self.candidates(at):
+            starts = {i - rarest for i in at[phrase[rarest]]}
+            for k in sorted(range(len(phrase)), key=lambda k: -self.rarity(phrase[k])):
+                if not starts:
+                    break
+                here = at.get(phrase[k], set())
+                starts = {s for s in starts if s + k in here}
+            if starts:
+                found[phrase] = sorted(starts)
+        return found
 
     def scan(self, text: str | None) -> dict:
         words = words_of(text)
@@ -95,22 +112,23 @@ class LicenceIndex:
         for i, word in enumerate(words):
             if word in self.words:
                 at.setdefault(word, set()).add(i)
-        base = {label: places for label, phrase in self.phrases.items() if (places := self.places(at, phrase))}
+        places = self.places(at)
+        base = {label: places[phrase] for label, phrase in self.phrases.items() if phrase in places}
         if base:
-            starts = [i for places in base.values() for i in places]
+            starts = [i for here in base.values() for i in here]
             found |= {"n_base": len(starts), "first_word": min(starts), "last_word": max(starts), "score": 1.0}
         labels = set(base)
-        for label, wording, keys in self.templates:
-            places = [(self.places(at, key), _offset(wording, key[0])) for key, _ in keys]
-            if all(starts for starts, _ in places):
-                labels.add(label)
-                starts, offset = places[0]
-                share = max(sum(s - offset + k in at.get(w, ()) for k, w in enumerate(wording)) for s in starts)
-                found["score"] = max(found["score"], share / len(wording))
+        for first, starts in places.items():
+            for label, wording, keys in self.templates.get(first, ()):
+                if all(key in places for key in keys):
+                    labels.add(label)
+                    offset = _offset(wording, first)
+                    share = max(sum(s - offset + k in at.get(w, ()) for k, w in enumerate(wording)) for s in starts)
+                    found["score"] = max(found["score"], share / len(wording))
         return found | {"base_labels": ",".join(sorted(base)), "labels": ",".join(sorted(labels))}
 
 
-def _offset(wording: list[bytes], phrase: list[bytes]) -> int:
+def _offset(wording: Phrase, phrase: Phrase) -> int:
     return next(i for i in range(len(wording)) if wording[i : i + len(phrase)] == phrase)
 
 

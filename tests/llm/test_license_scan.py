@@ -36,5 +36,12 @@ def test_templates_name_the_licence(spark):
     assert (labels[2], labels[3], labels[4], labels[7]) == ("mit", "apache-2.0", "", "")
 
 
+def test_rare_words_lead_to_phrases():
+    common = {w: 90 for w in (b"the", b"license", b"public", b"version")}
+    index = license_scan.LicenceIndex(common, 100)
+    assert index.candidates(common) == []
+    assert index.candidates([b"the", b"mozilla"]) == [((b"mozilla", b"public", b"license"), 0)]
+
+
 def test_empty_table(spark):
     assert license_scan.scan_licences(documents(spark, ["a", "b"]).limit(0)).collect() == []
