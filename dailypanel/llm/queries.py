@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailypanel.llm import (
-    license_scan, line_dedup, mixing, packing, personal_data, quality_rules, sharding, simhash, token_counts, vector_search,
+    license_scan, line_dedup, mixing, packing, periodic_runs, personal_data, quality_rules, sharding, simhash, token_counts,
+    vector_search,
 )
 from dailypanel.llm.common import read_table
 
@@ -92,3 +93,27 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def repeated_phrases(docs: DataFrame) -> DataFrame:
+    """Runs of repeated phrases in each document of ``docs``, the strongest one, and digests of all runs and of the text without them.
+
+    The strongest run repeats most often; of equal ones the earliest counts.
+    """
+    found = periodic_runs.with_runs(docs.select("doc_id", "text"))
+    stronger = lambda run, best: best["length"].isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+    best = F.aggregate(
+        "runs", F.lit(None).cast("struct<start:bigint,length:bigint,period:bigint>"),
+        lambda best, run: F.when(stronger(run, best), run).otherwise(best),
+    )
+    listed = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
