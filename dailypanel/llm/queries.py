@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailypanel.llm import (
-    license_scan, line_dedup, mixing, packing, periodic_runs, personal_data, quality_rules, sharding, simhash, token_counts,
-    vector_search,
+    conversation_tree, license_scan, line_dedup, mixing, packing, periodic_runs, personal_data, quality_rules, sharding,
+    simhash, token_counts, vector_search,
 )
-from dailypanel.llm.common import read_table
+from dailypanel.llm.common import read_table, stored
 
 #: Documents over this many tokens need more than one context.
 CONTEXT_TOKENS = 512
@@ -117,3 +117,16 @@ def repeated_phrases(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def conversation_nodes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every different beginning of the conversations in ``turns``, and a digest of the ids of those that end there.
+
+    ``conversations`` may name further ones, which have no turns.
+    """
+    sequences = stored(conversation_tree.turn_sequences(turns, conversations), "turn-sequences")
+    nodes = conversation_tree.conversation_tree(sequences).join(conversation_tree.end_digests(sequences), "end_conv", "left")
+    return nodes.select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
