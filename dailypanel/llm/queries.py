@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailypanel.llm import (
-    conversation_tree, license_scan, line_dedup, mixing, packing, periodic_runs, personal_data, quality_rules, sharding,
-    simhash, token_counts, vector_search,
+    conversation_tree, license_scan, line_dedup, lm_scoring, mixing, packing, periodic_runs, personal_data, quality_rules,
+    sharding, simhash, token_counts, vector_search,
 )
 from dailypanel.llm.common import read_table, stored
 
@@ -95,6 +95,17 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to a model learned from six sevenths of them; the others show how well it does."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 7 == 2).withColumn("learn", ~F.col("held_out"))
+    scored = lm_scoring.score_texts(docs.select("doc_id", "held_out", "learn", "text"), "learn")
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.col("learned_tokens").alias("train_tokens"),
+        F.col("word_score").alias("base_score"), "score",
+    )
+
+
 def repeated_phrases(docs: DataFrame) -> DataFrame:
     """Runs of repeated phrases in each document of ``docs``, the strongest one, and digests of all runs and of the text without them.
 
