@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import string
 import struct
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache, reduce
@@ -45,6 +46,12 @@ _SYMBOLS = {byte: symbol for symbol, byte in byte_symbols().items()}
 _PUNCTUATION = string.punctuation
 
 
+def _ends_in_letter(text: str) -> bool:
+    """Whether the last character is still one letter when composed and lower-cased, as the tokenizer reads it."""
+    last = unicodedata.normalize("NFC", text[-1:]).lower()
+    return len(last) == 1 and last.isalpha()
+
+
 class WordTokenizer:
     """Token ids of texts, as little-endian unsigned 32-bit numbers.
 
@@ -79,7 +86,7 @@ class WordTokenizer:
             if word not in words:
                 text = word.decode()
                 stem = text.rstrip(_PUNCTUATION)
-                if stem and stem != text and stem[-1].isalpha():  # what follows the last letter is a word of its own
+                if stem != text and _ends_in_letter(stem):  # what follows the last letter is a word of its own
                     parts = stem, text[len(stem) :]
                     keys = [p.encode() for p in parts]
                     for key, part in zip(keys, parts):

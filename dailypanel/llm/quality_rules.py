@@ -34,6 +34,8 @@ RATIOS = {
 }
 #: Thresholds tried for each statistic: quantiles over the labelled documents.
 THRESHOLDS = 32
+#: Digits that quantiles tell apart, so that a task holds few different values however many documents are labelled.
+DIGITS = 3
 
 
 def with_text_statistics(df: DataFrame, text: str = "text") -> DataFrame:
@@ -142,6 +144,12 @@ def _best_condition(rows: DataFrame, edges: dict[str, list[float]]) -> tuple[Con
     return chosen, *total
 
 
+def _rounded(value: Column) -> Column:
+    """A value of 0 or more, rounded to its leading digits."""
+    unit = F.pow(F.lit(10.0), F.floor(F.log10(value)) - (DIGITS - 1))
+    return F.when(value > 0, F.round(value / unit) * unit).otherwise(0.0)
+
+
 def learn_rules(labelled: DataFrame, precision: float = 0.9, most_rules: int = 8, most_conditions: int = 3) -> list[Rule]:
     """Rules that cover low-quality documents.
 
@@ -158,7 +166,7 @@ def learn_rules(labelled: DataFrame, precision: float = 0.9, most_rules: int = 8
     )
     rows = stored(rows, "labelled-statistics")
     shares = [(i + 1) / (THRESHOLDS + 1) for i in range(THRESHOLDS)]
-    quantiles = rows.groupBy("bad").agg(*[F.percentile_approx(n, shares, 1000).alias(n) for n in RATIOS]).collect()
+    quantiles = rows.groupBy("bad").agg(*[F.percentile(_rounded(F.col(n)), shares).alias(n) for n in RATIOS]).collect()
     edges = {n: sorted({v for r in quantiles for v in r[n] or []}) for n in RATIOS}
     rules: list[Rule] = []
     left = rows

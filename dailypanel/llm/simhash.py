@@ -136,7 +136,8 @@ def plan_partitions(n: int, both: np.ndarray, distance: int) -> list[tuple[list[
             then: dict[int, tuple[float, list[int]]] = {}
             for total, (cost, chosen) in best.items():
                 for threshold in range(-1, distance + 1):
-                    new = (cost + expected_cost(n, differ[group], threshold), [*chosen, threshold])
+                    # Even without fingerprints, fewer probes make a shorter plan.
+                    new = (cost + expected_cost(max(n, 1), differ[group], threshold), [*chosen, threshold])
                     then[total + threshold] = min(then.get(total + threshold, new), new)
             best = then
         cost, thresholds = best[budget]

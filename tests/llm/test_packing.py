@@ -50,3 +50,14 @@ def test_pieces_without_partners_end_the_packing(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert packing.pack_documents(documents(spark, ["a", "b"]).limit(0), tokenizer("word_bpe_49k.json")).collect() == []
+
+
+def test_letters_before_punctuation_keep_their_ids():
+    path = tokenizer("word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        own = packing.WordTokenizer(file.read())
+    library = Tokenizer.from_file(path)
+    letters = [chr(c) for c in range(0x110000) if chr(c).isalpha() and not 0x4E00 <= c <= 0x9FFF and not 0x20000 <= c]
+    texts = [f"{c}, x{c}!" for c in [*letters, "पहाड़", "İ"]]
+    for text, encoded in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == encoded.ids, text

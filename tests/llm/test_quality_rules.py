@@ -46,3 +46,10 @@ def test_without_labels_only_the_fixed_checks_decide(spark):
     judged = {r["doc_id"]: (r["base_failed"], r["kept"]) for r in quality_rules.judge_quality(df, none).collect()}
     assert judged == {0: (False, True), 1: (True, False), 2: (True, False), None: (True, False)}
     assert quality_rules.judge_quality(df.limit(0), none).collect() == []
+
+
+def test_rules_do_not_depend_on_partitions(spark):
+    texts = [prose(s, 60 + s % 50).replace("e", "e!" if s % 3 else "e", s % 7).replace(" ", "# ", s % 11) for s in range(400)]
+    rows = quality_rules.with_text_statistics(spark.createDataFrame([(i, t, int(i % 11 < 6)) for i, t in enumerate(texts)], "doc_id bigint, text string, quality int"))
+    learned = [quality_rules.learn_rules(rows.repartition(n), precision=0.5) for n in (1, 5, 16)]
+    assert learned[0] and learned[0] == learned[1] == learned[2]
