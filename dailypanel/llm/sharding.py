@@ -139,8 +139,19 @@ def assign_shards(df: DataFrame, shards: int, columns: Sequence[str], doc_id: st
     return ordered.select("doc_id", "size", "text_crc32", "shard", (F.col("order") - starts).cast("bigint").alias("slot"))
 
 
-def write_shards(df: DataFrame, placed: DataFrame, path: str, doc_id: str = "doc_id") -> None:
-    """Writes the rows of ``df`` as one folder per shard, in the order of ``assign_shards``' result."""
-    order = placed.select(F.col("doc_id").alias(doc_id), "shard", "slot")
-    rows = df.join(order, doc_id).repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    rows.drop("slot").write.partitionBy("shard").parquet(path)
+def write_shards(df: DataFrame, placed: DataFrame, path: str, doc_id: str = "doc_id", text: str = "text") -> None:
+    """Writes the rows of ``df`` as one folder per shard, in the order of ``assign_shards``' result.
+
+    Every row is written once.  Rows without an id count as one id; rows that
+    share an id and a text take their places in any order.  An empty table gives
+    no shards.
+    """
+    found = df.withColumns({"__id": F.col(doc_id), "__crc": F.crc32(F.coalesce(F.col(text), F.lit("")).cast("binary"))})
+    order = placed.select(F.col("doc_id").alias("__to"), F.col("text_crc32").alias("__to_crc"), "shard", "slot")
+    # Copies are numbered on both sides, so that each row meets one place.
+    found = found.withColumn("__copy", F.row_number().over(Window.partitionBy("__id", "__crc").orderBy("__crc")))
+    order = order.withColumn("__to_copy", F.row_number().over(Window.partitionBy("__to", "__to_crc").orderBy("slot")))
+    same = F.col("__id").eqNullSafe(F.col("__to")) & (F.col("__crc") == F.col("__to_crc")) & (F.col("__copy") == F.col("__to_copy"))
+    rows = found.drop("shard", "slot").join(order, same)
+    rows = rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    rows.select(*[c for c in df.columns if c not in ("shard", "slot")], "shard").write.partitionBy("shard").parquet(path)

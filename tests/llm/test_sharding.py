@@ -51,3 +51,12 @@ def test_written_shards_span_narrow_ranges(spark, tmp_path):
     assert back.count() == 4000
     hit = back.where("a < 8").select("shard").distinct().count() + back.where("b < 8").select("shard").distinct().count()
     assert hit <= 12  # of 32, had the documents been dealt at random
+
+
+def test_written_shards_hold_each_row_once(spark, tmp_path):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (None, "c"), (None, None), (2, None), (3, "")]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string")
+    sharding.write_shards(df, sharding.assign_shards(df, 2, ["text"]), str(tmp_path / "shards"))
+    back = spark.read.parquet(str(tmp_path / "shards"))
+    assert sorted([(r["doc_id"], r["text"]) for r in back.collect()], key=repr) == sorted(rows, key=repr)
+    assert sorted(r["count"] for r in back.groupBy("shard").count().collect()) == [3, 4]
