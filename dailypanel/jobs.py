@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailypanel.plans import analysis, build, feed_reports, incremental, marts, staging, summaries, views
+from dailypanel.plans import analysis, build, feed_reports, history, incremental, marts, staging, summaries, views
 from dailypanel.plans.panel import Panel
 from dailypanel.schemas import CASE_FEED_FIELDS, VACCINATION_FEED_FIELDS
 from dailypanel.sources.feed_csv import audit_feed_files, land_feed_lines
-from dailypanel.sources.storage import fresh_folder, range_read, replace_table
+from dailypanel.sources.storage import Draft, fresh_folder, replace_table, write_and_reread
 from dailypanel.sources.tables import (
     conform_lookup,
     read_case_reports,
@@ -25,10 +25,6 @@ from dailypanel.sources.tables import (
     read_vaccination_reports,
 )
 
-# Load time used to reconstruct what an earlier report showed.
-SNAPSHOT_TIME = "2022-06-30T23:59:59Z"
-
-
 def _panel(spark: SparkSession, data_dir: str) -> Panel:
     """The dataset graph over the landed tables of ``data_dir``."""
     return Panel.from_folder(spark, data_dir)
@@ -37,14 +33,21 @@ def _panel(spark: SparkSession, data_dir: str) -> Panel:
 # Landing and staging ---------------------------------------------------------
 
 
-def land_case_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Case delivery lines landed as 21 positional text fields plus load time."""
-    return land_feed_lines(read_feed_lines(spark, data_dir), "cases", CASE_FEED_FIELDS)
+def _stored(df: DataFrame, out: str | None, name: str) -> DataFrame:
+    """``df`` stored as the table ``name`` below ``out``, by default in a fresh folder, and read back."""
+    path = f"{out.rstrip('/')}/{name}" if out else fresh_folder(df.sparkSession, name)
+    return df.sparkSession.read.schema(df.schema).parquet(replace_table(df, path))
+
+
+def land_case_feed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Case delivery lines landed as 21 positional text fields plus load time; replaces the landed table below ``out``."""
+    return _stored(land_feed_lines(read_feed_lines(spark, data_dir), "cases", CASE_FEED_FIELDS), out, "landed_cases")
 
 
-def land_vaccination_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vaccination delivery lines landed as 14 positional text fields plus load time."""
-    return land_feed_lines(read_feed_lines(spark, data_dir), "vaccinations", VACCINATION_FEED_FIELDS)
+def land_vaccination_feed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Vaccination delivery lines landed as 14 positional text fields plus load time; replaces the landed table below ``out``."""
+    landed = land_feed_lines(read_feed_lines(spark, data_dir), "vaccinations", VACCINATION_FEED_FIELDS)
+    return _stored(landed, out, "landed_vaccinations")
 
 
 def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,10 +86,26 @@ def quarantine_vaccination_rows(spark: SparkSession, data_dir: str) -> DataFrame
     return staging.quarantine_vaccinations(read_vaccination_reports(spark, data_dir))
 
 
-def as_of_load_snapshot(spark: SparkSession, data_dir: str, at: str = SNAPSHOT_TIME) -> DataFrame:
-    """The staged case panel as known at load time ``at``."""
+def as_of_load_snapshot(spark: SparkSession, data_dir: str, at=None) -> DataFrame:
+    """The staged case panel as known at load time ``at``, by default the time when half of the feed had landed."""
     raw = read_case_reports(spark, data_dir)
-    return staging.stage_cases(staging.as_of_load(raw, at))
+    return staging.stage_cases(staging.as_of_load(raw, at or history.half_loaded_time(raw)))
+
+
+def staged_case_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every state that each country and day of the case panel had, with its validity period; stored below ``out``."""
+    return _stored(history.staged_case_history(read_case_reports(spark, data_dir)), out, "staged_case_history")
+
+
+def changes_since_snapshot(spark: SparkSession, data_dir: str, at=None) -> DataFrame:
+    """What deliveries after ``at`` changed in the case panel; by default since half of the feed had landed."""
+    raw = read_case_reports(spark, data_dir)
+    return history.changes_since(raw, at or history.half_loaded_time(raw))
+
+
+def reporting_completeness_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country: the share of days' final case counts that was known 0 to 28 days later."""
+    return history.completeness_by_delay(read_case_reports(spark, data_dir))
 
 
 # Feed profiles and audits ----------------------------------------------------
@@ -361,6 +380,17 @@ def rolling_fatality_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.rolling_fatality_rate(_panel(spark, data_dir).trends)
 
 
+def lag_adjusted_fatality_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country: days by which deaths trail cases, and the fatality rate against the cases of that time."""
+    return analysis.lag_adjusted_fatality_rate(_panel(spark, data_dir).trends)
+
+
+def surges_by_vaccination_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per coverage tier since 2021: surge onsets, their size and case fatality."""
+    p = _panel(spark, data_dir)
+    return analysis.surges_by_vaccination_coverage(p.trends, p.waves, p.staged_vaccinations)
+
+
 def coverage_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country: first dates at 30% and 60% full coverage, and the peak."""
     return analysis.coverage_milestones(_panel(spark, data_dir).staged_vaccinations)
@@ -403,24 +433,8 @@ def delivery_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_reports.delivery_freshness(read_case_reports(spark, data_dir))
 
 
-def busiest_code(staged_cases: DataFrame) -> str:
-    """The code with the most staged rows (ties: smallest code)."""
-    top = (
-        staged_cases.groupBy("iso_code")
-        .count()
-        .orderBy(F.col("count").desc(), F.col("iso_code"))
-        .first()
-    )
-    return top["iso_code"]
-
-
 # Build, publish and stored reads ---------------------------------------------
 
-# Date range read back from the stored trends by the range-read job.
-RANGE_READ_START = "2022-01-01"
-RANGE_READ_END = "2022-03-31"
-
-
 def build_all_datasets(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Build, check, store and publish all nine datasets; report rows and stores.
 
@@ -461,26 +475,61 @@ def publish_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.publish_sql_views(_panel(spark, data_dir))
 
 
-def trend_range_read(
-    spark: SparkSession,
-    data_dir: str,
-    code: str | None = None,
-    start: str = RANGE_READ_START,
-    end: str = RANGE_READ_END,
-) -> DataFrame:
-    """One country's date range read from the trends mart stored clustered.
+def refresh_from_deliveries(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Land both feeds from raw delivery lines, then build, store and publish everything from the landed tables."""
+    out = out or fresh_folder(spark, "refresh")
+    return build.refresh_from_deliveries(read_feed_lines(spark, data_dir), read_country_lookup(spark, data_dir), out)
+
 
-    The mart is stored range-partitioned and sorted by code and date, so the
-    pushed-down filter skips files and row groups outside the range.  Without
-    ``code`` the country with the most staged rows is read.
+def reopen_published_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build everything in one session, then count the published rows in a new one that only opens what was stored."""
+    out = fresh_folder(spark, "build")
+    build_all_datasets(spark, data_dir, out)
+    later = spark.newSession()
+    counts = build.view_row_counts(later, build.open_published(later, out))
+    return spark.createDataFrame(counts.collect(), counts.schema)
+
+
+def _stored_trends(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    """The trends mart, stored as the build does, and the folder below which it is."""
+    out = fresh_folder(spark, "trends")
+    staged = write_and_reread(_panel(spark, data_dir).staged_cases, "staged-cases")
+    with Draft(spark, build.mart_path(out, "daily_trends")) as draft:
+        build.write_trends(marts.daily_trends(staged), draft.folder, staged)
+        draft.publish(build.mart_path(out, "daily_trends"))
+    return build.read_trends(spark, out), out
+
+
+def trend_range_read(spark: SparkSession, data_dir: str, code: str | None = None, start=None, end=None) -> DataFrame:
+    """One country's date range from the stored trends mart, opening only the files that can hold it.
+
+    By default, the middle half of the reports of the country with most reports.
     """
-    p = _panel(spark, data_dir)
-    path = fresh_folder(spark, "trends")
-    # Checkpointed first: the clustered write samples its input in a separate
-    # pass, which would otherwise recompute the trends from the raw feed.
-    replace_table(p.trends.checkpoint(eager=True), path, cluster_by=["iso_code", "report_date"])
-    wanted = (code if code is not None else busiest_code(p.staged_cases)).strip().upper()
-    return range_read(spark, path, "iso_code", "report_date", wanted, start, end)
+    trends, out = _stored_trends(spark, data_dir)
+    if code is None or start is None or end is None:
+        chosen = trends if code is None else trends.where(F.col("iso_code") == code.strip().upper())
+        dates = chosen.groupBy("iso_code").agg(F.array_sort(F.collect_list("report_date")).alias("dates"))
+        top = dates.orderBy(F.size("dates").desc(), "iso_code").first()
+        if top is None:
+            return trends.limit(0)
+        place = lambda quarters: top["dates"][-(-quarters * len(top["dates"]) // 4) - 1]
+        code, start, end = top["iso_code"], start or place(1), end or place(3)
+    return build.read_trends(spark, out, code, start, end)
+
+
+def trend_date_read(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """All countries' trends of a date range from the stored mart, opening only the files that can hold it.
+
+    By default, the middle one of the reported dates.
+    """
+    trends, out = _stored_trends(spark, data_dir)
+    if start is None or end is None:
+        dates = [r[0] for r in trends.select("report_date").distinct().orderBy("report_date").collect()]
+        if not dates:
+            return trends.limit(0)
+        middle = dates[-(-len(dates) // 2) - 1]
+        start, end = start or middle, end or middle
+    return build.read_trends(spark, out, start=start, end=end)
 
 
 # Incremental maintenance -----------------------------------------------------

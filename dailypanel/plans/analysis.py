@@ -16,8 +16,10 @@ from pyspark.sql.types import DecimalType
 
 from dailypanel.functions.arithmetic import (
     coverage_tier,
+    fatality_rate,
     integer_mean,
     integer_ratio,
+    mean_of,
     per_million,
     percent_change,
 )
@@ -33,6 +35,9 @@ D20_1 = DecimalType(20, 1)
 AS_OF_SINCE = dt.date(2021, 1, 1)
 COVERAGE_MILESTONES = {"reached_30_date": 30, "reached_60_date": 60}
 TOP_PER_CONTINENT = 3
+#: Calendar days by which deaths may trail cases, and pairs of days that a correlation needs.
+LONGEST_LAG = 28
+LEAST_PAIRS = 28
 
 
 def daily_per_million_rates(trends: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -559,3 +564,77 @@ def excess_growth_alerts(trends: DataFrame, staged_cases: DataFrame, threshold_p
         KEY, "location", DATE, "new_cases", "cases_7day_avg", "base_7day_avg",
         percent_change(*tenths, 1).cast(DecimalType(20, 1)).alias("growth_pct"), "reproduction_rate",
     )
+
+
+def surges_by_vaccination_coverage(trends: DataFrame, waves: DataFrame, staged_vaccinations: DataFrame) -> DataFrame:
+    """Per coverage tier that countries had on the day, since 2021: surge onsets, their size and case fatality.
+
+    A country counts in each tier it passed through.
+    """
+    tiers = coverage_tier_as_of_date(trends, staged_vaccinations).select(KEY, DATE, "vacc_tier")
+    onsets = waves.select(KEY, F.col("wave_start_date").alias(DATE), "surge_multiplier", F.lit(1).alias("_onset"))
+    rows = trends.select(KEY, DATE, "new_cases", "new_deaths").join(tiers, [KEY, DATE]).join(onsets, [KEY, DATE], "left")
+    sums = rows.groupBy("vacc_tier").agg(
+        F.count_distinct(KEY).alias("countries"),
+        F.count(F.lit(1)).alias("reports"),
+        F.count("_onset").alias("onsets"),
+        F.sum("surge_multiplier").alias("_size"),
+        F.count("surge_multiplier").alias("_sized"),
+        F.try_sum("new_cases").alias("_cases"),
+        F.try_sum("new_deaths").alias("_deaths"),
+    )
+    return sums.select(
+        "vacc_tier",
+        "countries",
+        "reports",
+        "onsets",
+        integer_ratio("onsets", "reports", 1000, 1).cast(D20_1).alias("onsets_per_1000_reports"),
+        mean_of("_size", "_sized", 1).cast(D20_1).alias("avg_surge_multiplier"),
+        fatality_rate("_deaths", "_cases", 3).cast(DecimalType(20, 3)).alias("fatality_rate"),
+    )
+
+
+def _lag_correlations(trends: DataFrame) -> DataFrame:
+    """(iso_code, lag_days, correlation) of daily cases with the deaths so many calendar days later.
+
+    Each day gathers the cases of the 28 days before it in its country's window,
+    and sums of products over all days give the correlations.  The sums are of
+    whole tenths and exact, so equal inputs give equal results.
+    """
+    day = F.datediff(DATE, F.lit(dt.date(1970, 1, 1)))
+    tenths = lambda c: (F.col(c) * 10).cast(DecimalType(14, 0))
+    rows = trends.select(KEY, day.alias("day"), tenths("cases_7day_avg").alias("x"), tenths("deaths_7day_avg").alias("y"))
+    before = Window.partitionBy(KEY).orderBy("day").rangeBetween(-LONGEST_LAG, 0)
+    earlier = F.collect_list(F.struct("day", "x")).over(before)
+    pairs = rows.withColumn("earlier", earlier).select(KEY, "y", "day", F.explode("earlier").alias("e"))
+    pairs = pairs.select(KEY, (F.col("day") - F.col("e.day")).cast("bigint").alias("lag_days"), F.col("e.x").alias("x"), "y")
+    pairs = pairs.where("x is not null and y is not null")
+    whole = DecimalType(38, 0)
+    products = {"x": F.col("x"), "y": F.col("y"), "xx": F.col("x") * F.col("x"), "yy": F.col("y") * F.col("y"), "xy": F.col("x") * F.col("y")}
+    sums = pairs.groupBy(KEY, "lag_days").agg(F.count("*").cast(whole).alias("n"), *[F.sum(v.cast(whole)).alias(k) for k, v in products.items()])
+    spread = lambda a, b: (F.col("n") * F.col(a + b) - F.col(a) * F.col(b)).cast("double")
+    usable = sums.where(F.col("n") >= LEAST_PAIRS).select(KEY, "lag_days", spread("x", "x").alias("vx"), spread("y", "y").alias("vy"), spread("x", "y").alias("vxy"))
+    return usable.where("vx > 0 AND vy > 0").select(KEY, "lag_days", (F.col("vxy") / F.sqrt("vx") / F.sqrt("vy")).alias("correlation"))
+
+
+def lag_adjusted_fatality_rate(trends: DataFrame) -> DataFrame:
+    """Per country: the days by which deaths trail cases, and deaths in percent of the cases known so many days before.
+
+    The lag is the one whose correlation, to 4 places, is highest, the shortest
+    on ties.  Without a lag of at least 28 pairs that vary, only the deaths are known.
+    """
+    best = _lag_correlations(trends).groupBy(KEY).agg(
+        F.max(F.struct(F.round("correlation", 4).alias("r"), F.negative("lag_days").alias("short"), "correlation")).alias("best")
+    )
+    best = best.select(KEY, F.negative("best.short").alias("lag_days"), "best.correlation")
+    # A country has at most one row a day, so its running totals fit in an array.
+    totals = trends.groupBy(KEY).agg(
+        F.max_by("cumulative_deaths", DATE).alias("cumulative_deaths"),
+        F.max(DATE).alias("last"),
+        F.collect_list(F.struct(DATE, "cumulative_cases")).alias("days"),
+    )
+    df = totals.join(best, KEY, "left")
+    early = F.filter("days", lambda d: d[DATE] <= F.date_sub("last", F.col("lag_days").cast("int")))
+    df = df.withColumn("cases_at_lag", F.when(F.col("lag_days").isNotNull(), F.array_max(early)["cumulative_cases"]))
+    rate = fatality_rate("cumulative_deaths", "cases_at_lag", 3).cast(DecimalType(20, 3))
+    return df.select(KEY, "lag_days", "correlation", "cumulative_deaths", "cases_at_lag", rate.alias("adjusted_fatality_rate"))

@@ -1,36 +1,38 @@
 """One application from the landed tables to all nine datasets.
 
-The build stages both feeds, computes the three marts, checks each mart's
-declared constraints before storing it, stores the marts as atomically
-replaced tables and publishes every dataset as a named SQL view.
-
-Restart safety comes from the storage layout (see
-:mod:`dailypanel.sources.storage`): each store commits a new version only
-when Spark's job commit succeeds, so a stop at any point leaves every mart
-either at its previous or at its new contents, and rerunning the build simply
-commits fresh versions.  No input is read from the clock, so reruns repeat.
-
-Staged panels are checkpointed into the session's checkpoint folder: the
-three marts and the dimension all read them, and a checkpoint both avoids
-recomputing the de-duplication and cuts the lineage, so a lost executor
-re-reads written files instead of re-running the staging shuffle.  Each
-mart's unchecked rows are checkpointed too, so its constraint check, the
-sampling pass of the clustered write and the write itself read the same
-written rows instead of recomputing the mart three times.
+The build stages both feeds, computes the three marts, stores every dataset and
+publishes all of them as SQL views.  Each dataset is written once and later
+ones read what was written, so a lost executor costs a reread.
+
+A mart's declared constraints are counted while it is written.  Only a mart
+without violations becomes the new version of its stored table; one with any is
+kept beside it, so that the views show what this build computed.
+
+At the end, one small catalogue table names the files behind each view.  It is
+replaced as a whole, so all nine names switch to the new build together, and
+:func:`open_published` makes them queryable in any later session.  A build that
+stops earlier changes no view, and running it again completes it.  No input is
+read from the clock, so reruns repeat.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from dailypanel.operators.quality import passes
-from dailypanel.plans import marts, staging, summaries, views
+from dailypanel.operators.quality import observe_constraints
+from dailypanel.plans import marts, staging, views
 from dailypanel.plans.panel import Panel
-from dailypanel.sources.storage import read_stored, replace_table, work_root
+from dailypanel.schemas import (
+    CASE_FEED_FIELDS, LOAD_TIME, SUMMARY_RULES, TREND_RULES, VACCINATION_FEED_FIELDS, WAVE_RULES,
+)
+from dailypanel.sources.feed_csv import land_feed_lines
+from dailypanel.sources.storage import Draft, current_version, grid_read, read_stored, replace_table, write_grid
 
 # Dataset name -> published view name, in dependency order.
 VIEW_NAMES = {
@@ -45,11 +47,13 @@ VIEW_NAMES = {
     "vaccination_vs_cases": "vw_vacc_vs_cases",
 }
 
-STORED_MARTS = {
-    "daily_trends": ["iso_code", "report_date"],
-    "country_summary": ["iso_code"],
-    "wave_onsets": ["iso_code", "wave_number"],
-}
+STORED_MARTS = ["daily_trends", "country_summary", "wave_onsets"]
+
+#: The trends mart is laid out in a grid over these keys.
+TREND_KEYS = ("iso_code", "report_date")
+
+CATALOGUE = "catalogue"
+CATALOGUE_SCHEMA = "view_name string, folder string, schema string"
 
 BUILD_REPORT_SCHEMA = StructType(
     [
@@ -115,14 +119,74 @@ def all_datasets(panel: Panel) -> dict[str, DataFrame]:
     }
 
 
-def _store_checked(
-    check: DataFrame, final: DataFrame, path: str, cluster: list[str]
-) -> tuple[DataFrame, bool]:
-    """Store ``final`` at ``path`` if ``check`` passes; return the mart to build on."""
-    if passes(check):
-        replace_table(final, path, cluster_by=cluster)
-        return read_stored(final.sparkSession, path), True
-    return final.checkpoint(eager=True), False
+class _Store:
+    """Writes the datasets of one build below ``out`` and notes which files each consists of."""
+
+    def __init__(self, spark: SparkSession, out: str):
+        self.spark, self.out = spark, out.rstrip("/")
+        self.datasets: dict[str, DataFrame] = {}
+        self.folders: dict[str, str] = {}
+        self.stored: dict[str, bool] = {}
+
+    def add(self, name: str, df: DataFrame) -> DataFrame:
+        """A dataset without declared constraints."""
+        return self._note(name, replace_table(df, f"{self.out}/computed/{VIEW_NAMES[name]}"), df.schema)
+
+    def add_mart(self, name: str, rows: DataFrame, final: Callable, rules: dict, by: str, write: Callable | None = None) -> DataFrame:
+        """A mart whose stored table is replaced only if its rows keep all ``rules``."""
+        observed, observation = observe_constraints(rows, rules, by)
+        mart = final(observed)
+        with Draft(self.spark, mart_path(self.out, name)) as draft:
+            if write is None:
+                mart.sortWithinPartitions(*rules["key"]).write.parquet(draft.folder)
+            else:
+                write(mart, draft.folder)
+            self.stored[name] = not any(observation.get.values())
+            folder = draft.publish(mart_path(self.out, name) if self.stored[name] else f"{self.out}/computed/{VIEW_NAMES[name]}")
+        return self._note(name, folder if write is None else f"{folder}/rows", mart.schema)
+
+    def _note(self, name: str, folder: str, schema: StructType) -> DataFrame:
+        self.folders[name] = folder
+        self.datasets[name] = _open(self.spark, folder, schema)
+        return self.datasets[name]
+
+    def publish(self) -> None:
+        """Switches all names to this build's files."""
+        rows = [(VIEW_NAMES[n], f[len(self.out) + 1 :], self.datasets[n].schema.json()) for n, f in self.folders.items()]
+        replace_table(self.spark.createDataFrame(rows, CATALOGUE_SCHEMA).coalesce(1), f"{self.out}/{CATALOGUE}")
+        open_published(self.spark, self.out)
+
+
+def _open(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(folder).select(schema.names)
+
+
+def open_published(spark: SparkSession, out: str) -> list[str]:
+    """Makes the nine names of the latest build below ``out`` queryable in this session; returns them.
+
+    Nothing is computed: the names stand for stored files.
+    """
+    rows = read_stored(spark, f"{out.rstrip('/')}/{CATALOGUE}").collect()
+    for r in rows:
+        df = _open(spark, f"{out.rstrip('/')}/{r['folder']}", StructType.fromJson(json.loads(r["schema"])))
+        df.createOrReplaceTempView(r["view_name"])
+    return sorted(r["view_name"] for r in rows)
+
+
+def write_trends(trends: DataFrame, folder: str, staged_cases: DataFrame) -> None:
+    """Writes the daily trends so that reads by country, by date or by both open few files."""
+    write_grid(trends, folder, TREND_KEYS, staged_cases)
+
+
+def read_trends(spark: SparkSession, out: str, code: str | None = None, start=None, end=None) -> DataFrame:
+    """Stored daily trends of one country or all, from ``start`` to ``end``, both inclusive, or of all dates.
+
+    The code is compared after trimming and upper-casing it.
+    """
+    folder = current_version(spark, mart_path(out, "daily_trends"))
+    codes = None if code is None else (code.strip().upper(),) * 2
+    dates = None if start is None and end is None else (start or "0001-01-01", end or "9999-12-31")
+    return grid_read(spark, folder, marts.TREND_SCHEMA, TREND_KEYS, codes, dates)
 
 
 def build(
@@ -132,62 +196,57 @@ def build(
     out: str,
     stop_after: str | None = None,
 ) -> Built:
-    """Stage, check, store and publish; ``out`` is the folder of the stored marts.
+    """Stage, check, store and publish; ``out`` is the folder of the stored datasets.
 
     ``stop_after`` names a mart after whose store the build raises
     :class:`BuildStopped`, to rehearse a restart.
     """
-    spark = raw_cases.sparkSession
-    work_root(spark)
+    store = _Store(raw_cases.sparkSession, out)
     panel = Panel(raw_cases, raw_vaccinations, lookup)
-    staged_cases = panel.staged_cases.checkpoint(eager=True)
-    staged_vacc = panel.staged_vaccinations.checkpoint(eager=True)
-    dimension = staging.country_dimension(staged_cases, panel.lookup)
-    stored: dict[str, bool] = {}
-
-    trend_rows = marts.trend_rows(staged_cases).checkpoint(eager=True)
-    trends, stored["daily_trends"] = _store_checked(
-        summaries.check_trends(trend_rows),
-        marts.final_cast(trend_rows, marts.TREND_COLUMNS, marts.TREND_TYPES),
-        mart_path(out, "daily_trends"),
-        STORED_MARTS["daily_trends"],
+    staged_cases = store.add("stage_cases", panel.staged_cases)
+    staged_vacc = store.add("stage_vaccinations", panel.staged_vaccinations)
+    dimension = store.add("country_dimension", staging.country_dimension(staged_cases, panel.lookup))
+
+    def stop(name: str) -> None:
+        if stop_after == name:
+            raise BuildStopped(name)
+
+    trends = store.add_mart(
+        "daily_trends", marts.trend_rows(staged_cases), marts.final_trends, TREND_RULES, "report_date",
+        lambda df, folder: write_trends(df, folder, staged_cases),
     )
-    if stop_after == "daily_trends":
-        raise BuildStopped(stop_after)
-
-    summary_rows = marts.summary_rows(staged_cases, staged_vacc, dimension).checkpoint(eager=True)
-    summary, stored["country_summary"] = _store_checked(
-        summaries.check_summary(summary_rows),
-        marts.final_cast(summary_rows, marts.SUMMARY_COLUMNS, marts.SUMMARY_TYPES),
-        mart_path(out, "country_summary"),
-        STORED_MARTS["country_summary"],
+    stop("daily_trends")
+    summary = store.add_mart(
+        "country_summary", marts.summary_rows(staged_cases, staged_vacc, dimension), marts.final_summary, SUMMARY_RULES, "iso_code"
     )
-    if stop_after == "country_summary":
-        raise BuildStopped(stop_after)
-
-    wave_rows = marts.wave_rows(trends).checkpoint(eager=True)
-    waves, stored["wave_onsets"] = _store_checked(
-        summaries.check_waves(wave_rows),
-        marts.final_cast(wave_rows, marts.WAVE_COLUMNS, marts.WAVE_TYPES),
-        mart_path(out, "wave_onsets"),
-        STORED_MARTS["wave_onsets"],
+    stop("country_summary")
+    store.add_mart("wave_onsets", marts.wave_rows(trends), marts.final_waves, WAVE_RULES, "iso_code")
+    stop("wave_onsets")
+    store.add("global_trend", views.global_trend(trends))
+    store.add("country_leaderboard", views.country_leaderboard(summary))
+    store.add("vaccination_vs_cases", views.vaccination_vs_cases(trends, summary))
+    store.publish()
+    return Built(store.datasets, {name: store.stored.get(name, False) for name in store.datasets})
+
+
+def refresh_from_deliveries(lines: DataFrame, lookup: DataFrame, out: str) -> DataFrame:
+    """Land both feeds from raw delivery lines, store them, and build everything from the stored tables.
+
+    Returns the build's report with a row for each landed table.  Running it
+    again replaces every table.
+    """
+    spark = lines.sparkSession
+    landed = {}
+    for feed, fields in (("cases", CASE_FEED_FIELDS), ("vaccinations", VACCINATION_FEED_FIELDS)):
+        path = f"{out.rstrip('/')}/landed_{feed}"
+        rows = land_feed_lines(lines, feed, fields)
+        replace_table(rows, path)
+        landed[feed] = spark.read.schema(rows.schema).parquet(current_version(spark, path))
+    built = build(
+        landed["cases"].select(*CASE_FEED_FIELDS, LOAD_TIME), landed["vaccinations"].select(*VACCINATION_FEED_FIELDS, LOAD_TIME), lookup, out
     )
-    if stop_after == "wave_onsets":
-        raise BuildStopped(stop_after)
-
-    datasets = {
-        "stage_cases": staged_cases,
-        "stage_vaccinations": staged_vacc,
-        "country_dimension": dimension,
-        "daily_trends": trends,
-        "country_summary": summary,
-        "wave_onsets": waves,
-        "global_trend": views.global_trend(trends),
-        "country_leaderboard": views.country_leaderboard(summary),
-        "vaccination_vs_cases": views.vaccination_vs_cases(trends, summary),
-    }
-    publish_views(datasets)
-    return Built(datasets, {name: stored.get(name, False) for name in datasets})
+    names = {"land_case_feed": landed["cases"], "land_vaccination_feed": landed["vaccinations"]}
+    return build_report(Built(names | built.datasets, dict.fromkeys(names, True) | built.stored))
 
 
 def build_report(built: Built) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
 
 from dailypanel.functions.arithmetic import fatality_rate, ratio
 from dailypanel.operators.cleaning import require_attribute
@@ -41,6 +41,10 @@ TREND_COLUMNS = [
     "cases_vs_prev_day",
 ]
 TREND_TYPES = {"cases_7day_avg": DecimalType(12, 1), "deaths_7day_avg": DecimalType(10, 1)}
+TREND_SCHEMA = StructType([
+    StructField(name, {"iso_code": StringType(), "location": StringType(), "report_date": DateType(), **TREND_TYPES}.get(name, LongType()))
+    for name in TREND_COLUMNS
+])
 
 SUMMARY_COLUMNS = [
     "iso_code",
@@ -129,9 +133,13 @@ def trend_rows(staged_cases: DataFrame) -> DataFrame:
     return df.select(*TREND_COLUMNS)
 
 
+def final_trends(rows: DataFrame) -> DataFrame:
+    return final_cast(rows, TREND_COLUMNS, TREND_TYPES)
+
+
 def daily_trends(staged_cases: DataFrame) -> DataFrame:
     """Per country and day: counts, rolling means, running totals, rank and change."""
-    return final_cast(trend_rows(staged_cases), TREND_COLUMNS, TREND_TYPES)
+    return final_trends(trend_rows(staged_cases))
 
 
 def summary_rows(
@@ -168,12 +176,15 @@ def summary_rows(
     return joined.select(*SUMMARY_COLUMNS)
 
 
+def final_summary(rows: DataFrame) -> DataFrame:
+    return final_cast(rows, SUMMARY_COLUMNS, SUMMARY_TYPES)
+
+
 def country_summary(
     staged_cases: DataFrame, staged_vaccinations: DataFrame, dimension: DataFrame
 ) -> DataFrame:
     """One row per country and dimension row: span, peaks, totals, fatality, coverage."""
-    rows = summary_rows(staged_cases, staged_vaccinations, dimension)
-    return final_cast(rows, SUMMARY_COLUMNS, SUMMARY_TYPES)
+    return final_summary(summary_rows(staged_cases, staged_vaccinations, dimension))
 
 
 def flag_onsets(trends: DataFrame) -> DataFrame:
@@ -208,6 +219,10 @@ def wave_rows(trends: DataFrame) -> DataFrame:
     )
 
 
+def final_waves(rows: DataFrame) -> DataFrame:
+    return final_cast(rows, WAVE_COLUMNS, WAVE_TYPES)
+
+
 def wave_onsets(trends: DataFrame) -> DataFrame:
     """Numbered surge onsets per country."""
-    return final_cast(wave_rows(trends), WAVE_COLUMNS, WAVE_TYPES)
+    return final_waves(wave_rows(trends))

@@ -18,6 +18,8 @@ the shuffle, never a whole group in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,37 +74,40 @@ def classify_rows(raw: DataFrame, exclude: list[str] | None) -> DataFrame:
     return raw.withColumns({CODE: code, DATE: date, REASON: reason})
 
 
-def _typed(columns, code: str, date: str) -> list[Column]:
+def _typed(columns, code: Column, date: Column, raw: Callable[[str], Column] = F.col) -> list[Column]:
+    """Typed columns from the raw fields that ``raw`` gives."""
     out = []
     for name, kind, precision in columns:
         if name == "iso_code":
-            value = F.col(code)
+            value = code
         elif name == "report_date":
-            value = F.col(date)
+            value = date
         elif kind == "integer":
-            value = parse_integer(name)
+            value = parse_integer(raw(name))
         elif kind == "decimal":
-            value = parse_decimal(name, precision, 2)
+            value = parse_decimal(raw(name), precision, 2)
         else:
-            value = F.col(name)
+            value = raw(name)
         out.append(value.alias(name))
     return out
 
 
+def competing_rows(raw: DataFrame, exclude: list[str] | None) -> DataFrame:
+    """Landed rows with a usable code and date, which compete for their country and day."""
+    return classify_rows(raw, exclude).where(F.col(REASON).isNull() & F.col(CODE).isNotNull() & F.col(DATE).isNotNull())
+
+
 def winning_deliveries(raw: DataFrame, fields: list[str], exclude: list[str] | None) -> DataFrame:
     """One raw row per (code, date): latest load, then greatest raw fields.
 
     Returns ``_code``, ``_date``, ``loaded_at`` and the raw fields.
     """
-    valid = classify_rows(raw, exclude).where(
-        F.col(REASON).isNull() & F.col(CODE).isNotNull() & F.col(DATE).isNotNull()
-    )
-    return latest_per_key(valid, [CODE, DATE], [LOAD_TIME, *fields])
+    return latest_per_key(competing_rows(raw, exclude), [CODE, DATE], [LOAD_TIME, *fields])
 
 
 def type_case_rows(winners: DataFrame) -> DataFrame:
     """Typed case columns of winning deliveries, negative days still present."""
-    return winners.select(*_typed(STAGED_CASE_COLUMNS, CODE, DATE))
+    return winners.select(*_typed(STAGED_CASE_COLUMNS, F.col(CODE), F.col(DATE)))
 
 
 def stage_cases(raw: DataFrame) -> DataFrame:
@@ -111,9 +116,19 @@ def stage_cases(raw: DataFrame) -> DataFrame:
     return drop_negative_rows(type_case_rows(winners), _NEGATIVE_CHECKED)
 
 
+def staged_case(winner: Column) -> Column:
+    """The staged row, without its key, of a struct with a winning delivery's raw fields.
+
+    NULL without a winner or if staging drops it as negative.
+    """
+    columns = [c for c in STAGED_CASE_COLUMNS if c[0] not in ("iso_code", "report_date")]
+    row = F.struct(*_typed(columns, F.lit(None), F.lit(None), winner.getField))
+    return F.when(winner.isNotNull() & ~case_is_negative(winner.getField), row)
+
+
 def type_vaccination_rows(winners: DataFrame) -> DataFrame:
     """Typed vaccination columns of winning deliveries, before running maxima."""
-    return winners.select(*_typed(STAGED_VACCINATION_COLUMNS, CODE, DATE))
+    return winners.select(*_typed(STAGED_VACCINATION_COLUMNS, F.col(CODE), F.col(DATE)))
 
 
 def stage_vaccinations(raw: DataFrame) -> DataFrame:

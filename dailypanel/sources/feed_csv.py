@@ -72,7 +72,7 @@ def load_vaccinations_csv(spark: SparkSession, path: str, loaded_at=None) -> Dat
 
 def without_carriage_return(line: Column) -> Column:
     """The line with one trailing carriage return removed."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, "\r\\z", "")
 
 
 def field_count(line: Column) -> Column:

@@ -1,24 +1,31 @@
-"""Stored tables: atomic replacement, clustered layout and the work folder.
+"""Stored tables: atomic replacement, layouts for selective reads, and the work folder.
 
 A stored table is a folder of numbered versions, ``<path>/v=0000000001`` and
-so on.  A version counts once Spark's job commit has written its ``_SUCCESS``
-marker; readers always take the newest committed version.  Replacing a table
-therefore never exposes a half-written or empty table, a failed or stopped
-write leaves the previous contents readable, and rerunning simply commits a
-new version.  File-system calls go through Hadoop's ``FileSystem`` API, so the
-same code works on a local disk, HDFS or an object store.
+so on.  A version is written under a hidden name and renamed when it is
+complete, so readers, who take the newest version, never see a half-written or
+empty table, and a failed or stopped write leaves the previous contents.  A
+write that fails removes what it wrote; one whose process is killed leaves a
+hidden folder that nothing reads.  File-system calls go through Hadoop's
+``FileSystem`` API, so the same code works on a local disk, HDFS or any store
+that renames a folder in one step.
 """
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _VERSION_PREFIX = "v="
-_COMMIT_MARKER = "_SUCCESS"
+
+#: Least number of ranges that a grid table cuts each of its two keys into.
+GRID_SIDE = 8
+#: Rows of a grid cell, on average, in a large table.
+CELL_ROWS = 2_000_000
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -63,18 +70,12 @@ def write_and_reread(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def _versions(spark: SparkSession, path: str) -> list[tuple[int, bool]]:
-    fs, hpath, jvm = _fs_and_path(spark, path)
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    fs, hpath, _ = _fs_and_path(spark, path)
     if not fs.exists(hpath):
         return []
-    found = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_VERSION_PREFIX):
-            number = int(name[len(_VERSION_PREFIX):])
-            committed = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), _COMMIT_MARKER))
-            found.append((number, committed))
-    return sorted(found)
+    names = [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
+    return sorted(int(n[len(_VERSION_PREFIX):]) for n in names if n.startswith(_VERSION_PREFIX))
 
 
 def _version_path(path: str, number: int) -> str:
@@ -82,9 +83,40 @@ def _version_path(path: str, number: int) -> str:
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:
-    """Folder of the newest committed version, or None if there is none."""
-    committed = [n for n, ok in _versions(spark, path) if ok]
-    return _version_path(path, committed[-1]) if committed else None
+    """Folder of the newest version, or None if there is none."""
+    numbers = _versions(spark, path)
+    return _version_path(path, numbers[-1]) if numbers else None
+
+
+class Draft:
+    """A version that is being written; it counts once it is published.
+
+    Use it as a context: what is left unpublished at its end is removed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.folder = f"{path.rstrip('/')}/_draft-{uuid.uuid4().hex}"
+        self.published = False
+
+    def publish(self, path: str) -> str:
+        """Makes the draft the newest version of the table at ``path``; returns its folder."""
+        numbers = _versions(self.spark, path)
+        target = _version_path(path, numbers[-1] + 1 if numbers else 1)
+        fs, parent, jvm = _fs_and_path(self.spark, path)
+        fs.mkdirs(parent)
+        if not fs.rename(jvm.org.apache.hadoop.fs.Path(self.folder), jvm.org.apache.hadoop.fs.Path(target)):
+            raise OSError(f"could not publish {target}")
+        self.published = True
+        return target
+
+    def __enter__(self) -> Draft:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        if not self.published:
+            fs, folder, _ = _fs_and_path(self.spark, self.folder)
+            fs.delete(folder, True)
 
 
 def replace_table(
@@ -99,25 +131,19 @@ def replace_table(
     columns first, so each file covers a narrow key range and its Parquet
     statistics let a filtered read skip the rest.
     """
-    spark = df.sparkSession
-    existing = _versions(spark, path)
-    number = (existing[-1][0] + 1) if existing else 1
-    target = _version_path(path, number)
     out = df
     if cluster_by:
         out = out.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
-    writer = out.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    return target
+    with Draft(df.sparkSession, path) as draft:
+        out.write.partitionBy(*partition_by or []).parquet(draft.folder)
+        return draft.publish(path)
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The newest committed version of a stored table."""
+    """The newest version of a stored table."""
     version = current_version(spark, path)
     if version is None:
-        raise FileNotFoundError(f"no committed version of {path}")
+        raise FileNotFoundError(f"no version of {path}")
     return spark.read.parquet(version)
 
 
@@ -125,26 +151,54 @@ def has_table(spark: SparkSession, path: str) -> bool:
     return current_version(spark, path) is not None
 
 
-def range_read(
-    spark: SparkSession,
-    path: str,
-    key: str,
-    date: str,
-    key_value: str,
-    start,
-    end,
+def write_grid(df: DataFrame, folder: str, keys: tuple[str, str], values: DataFrame) -> None:
+    """Write ``df`` in cells of a grid over two keys, so that a read by either key opens few files.
+
+    Each key's distinct values are cut into ranges of nearly equal number, and
+    each pair of ranges is one file.  A read by one key opens one row or column
+    of the grid, the square root of all files; a read by both opens one cell or
+    a few.  The ranges' edges are stored beside the rows.
+
+    ``values`` holds at least the keys that ``df`` has, in a form that is cheap
+    to read, so that ``df`` itself is computed once.  Its distinct values are
+    ranked in one task: use entities, dates and the like as keys.
+    """
+    side = max(GRID_SIDE, math.ceil(math.sqrt(values.count() / CELL_ROWS)))
+    placed, edges = df, []
+    for axis, key in enumerate(keys):
+        ranked = values.select(F.col(key).alias("_key")).distinct().withColumn(f"_range{axis}", F.ntile(side).over(Window.orderBy("_key")) - 1)
+        ranked = write_and_reread(ranked, "key-ranges")
+        placed = placed.join(ranked, F.col(key).eqNullSafe(F.col("_key")), "left").drop("_key")
+        edges.append(ranked.select(F.lit(axis).alias("axis"), F.col(f"_range{axis}").alias("range"), F.col("_key").cast("string").alias("value")))
+    cell = F.coalesce(F.col("_range0") * side + F.col("_range1"), F.lit(0))
+    placed = placed.withColumn("cell", cell).drop("_range0", "_range1")
+    placed.repartition("cell").sortWithinPartitions("cell", *keys).write.partitionBy("cell").parquet(f"{folder}/rows")
+    ends = edges[0].unionByName(edges[1]).groupBy("axis", "range").agg(F.min("value").alias("low"), F.max("value").alias("high"))
+    ends.withColumn("side", F.lit(side)).write.parquet(f"{folder}/edges")
+
+
+def grid_read(
+    spark: SparkSession, folder: str, schema: StructType, keys: tuple[str, str], first: tuple | None = None, second: tuple | None = None
 ) -> DataFrame:
-    """Rows of one key between two dates (inclusive) from a clustered table.
+    """Rows of a grid table with each key in its range (low, high), both inclusive; None takes all values.
 
-    The filter is on plain columns, so it is pushed into the Parquet scan and
-    files or row groups whose statistics exclude the range are skipped.
+    Only files of cells that can hold such rows are opened.  Keys are texts or
+    dates: their ranges are compared as texts to find the cells.
     """
-    df = read_stored(spark, path)
-    return df.where(
-        (F.col(key) == F.lit(key_value))
-        & (F.col(date) >= F.lit(start).cast("date"))
-        & (F.col(date) <= F.lit(end).cast("date"))
-    )
+    edges = spark.read.schema("axis int, range int, low string, high string, side int").parquet(f"{folder}/edges").collect()
+    wanted = []
+    for axis, bounds in enumerate((first, second)):
+        inside = lambda e: bounds is None or (str(bounds[0]) <= str(bounds[1]) and (e["low"] or "") <= str(bounds[1]) and (e["high"] or "") >= str(bounds[0]))
+        wanted.append([e for e in edges if e["axis"] == axis and inside(e)])
+    fs, _, jvm = _fs_and_path(spark, folder)
+    cells = [f"{folder}/rows/cell={a['range'] * a['side'] + b['range']}" for a in wanted[0] for b in wanted[1]]
+    cells = [c for c in cells if fs.exists(jvm.org.apache.hadoop.fs.Path(c))]
+    rows = spark.read.schema(schema).parquet(*cells) if cells else spark.createDataFrame([], schema)
+    for key, bounds in zip(keys, (first, second)):
+        if bounds is not None:
+            low, high = (F.lit(b).cast(schema[key].dataType) for b in bounds)
+            rows = rows.where((F.col(key) >= low) & (F.col(key) <= high))
+    return rows
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:

@@ -20,6 +20,11 @@ _EFFECTFUL = {
     "incremental_trend_upsert",
     "incremental_summary_upsert",
     "trend_range_read",
+    "trend_date_read",
+    "land_case_feed",
+    "land_vaccination_feed",
+    "refresh_from_deliveries",
+    "reopen_published_views",
 }
 _PLANNABLE = sorted(
     name
@@ -71,8 +76,8 @@ def test_build_survives_a_stop_and_reruns_identically(spark, odd_dir):
     assert not any(stored[name] for name in build.VIEW_NAMES if name not in build.STORED_MARTS)
     for mart in build.STORED_MARTS:
         if stored[mart]:
-            a = spark_rows(read_stored(spark, build.mart_path(once, mart)))
-            b = spark_rows(read_stored(spark, build.mart_path(twice, mart)))
+            read = lambda out: build.read_trends(spark, out) if mart == "daily_trends" else read_stored(spark, build.mart_path(out, mart))
+            a, b = spark_rows(read(once)), spark_rows(read(twice))
             assert not diff(a, b), mart
         else:
             assert not has_table(spark, build.mart_path(once, mart))
@@ -96,3 +101,34 @@ def test_published_views_answer_sql(spark, small_dir):
     assert set(counts) == set(build.VIEW_NAMES.values())
     assert spark.sql("SELECT count(*) FROM mart_daily_trends").first()[0] == counts["mart_daily_trends"]
     assert counts["mart_daily_trends"] == jobs.daily_trends(spark, small_dir).count()
+
+
+def test_a_later_session_opens_the_latest_build(spark, small_dir, odd_dir):
+    """All names switch together, show marts that failed their checks too, and answer the acceptance query."""
+    out = fresh_folder(spark, "published")
+    counts = {}
+    for folder in (odd_dir, small_dir):
+        report = {r["dataset"]: r for r in jobs.build_all_datasets(spark, folder, out).collect()}
+        later = spark.newSession()
+        names = build.open_published(later, out)
+        assert names == sorted(build.VIEW_NAMES.values())
+        for dataset, view in build.VIEW_NAMES.items():
+            assert later.table(view).count() == report[dataset]["row_count"]
+            counts.setdefault(dataset, []).append(report[dataset])
+        top = later.sql(
+            "SELECT iso_code, location, total_cases, case_fatality_rate, pct_fully_vaccinated, rank_by_total_cases "
+            "FROM vw_top_countries ORDER BY total_cases DESC NULLS LAST, iso_code, location LIMIT 10"
+        )
+        assert not diff(spark_rows(top), spark_rows(jobs.top_ten_countries(spark, folder)))
+    assert any(not r["stored"] for mart in build.STORED_MARTS for r in counts[mart])  # a failed check is among the cases
+
+
+def test_refresh_lands_and_builds_alike_each_time(spark, odd_dir):
+    lines = spark.read.parquet(f"{odd_dir}/feed_lines.parquet")
+    lookup = read_country_lookup(spark, odd_dir)
+    out = fresh_folder(spark, "refreshed")
+    first = build.refresh_from_deliveries(lines, lookup, out).collect()
+    assert len(first) == 11 and [r["stored"] for r in first[:2]] == [True, True]
+    assert build.refresh_from_deliveries(lines.repartition(5).orderBy("line"), lookup, out).collect() == first
+    none = build.refresh_from_deliveries(lines.where("feed = 'vaccinations'"), lookup, out).collect()
+    assert none[0]["row_count"] == 0 and none[1] == first[1]

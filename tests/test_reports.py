@@ -48,7 +48,20 @@ def test_range_read_equals_filtering_the_mart(spark, small_dir):
     )
     rows = spark_rows(got)
     assert rows and not diff(rows, spark_rows(want))
-    assert jobs.trend_range_read(spark, small_dir, code="ZZZ").count() == 0
+    assert jobs.trend_range_read(spark, small_dir, code="ZZZ", start="2024-06-01", end="2024-06-30").count() == 0
+
+
+def test_default_reads_take_the_middle_of_the_reports(spark, small_dir):
+    trends = [(r["iso_code"], r["report_date"]) for r in jobs.daily_trends(spark, small_dir).collect()]
+    codes = sorted({c for c, _ in trends}, key=lambda c: (-sum(t[0] == c for t in trends), c))
+    own = sorted(d for c, d in trends if c == codes[0])
+    low, high = own[-(-len(own) // 4) - 1], own[-(-3 * len(own) // 4) - 1]
+    got = [(r["iso_code"], r["report_date"]) for r in jobs.trend_range_read(spark, small_dir).collect()]
+    assert sorted(got) == [(codes[0], d) for d in own if low <= d <= high]
+    days = sorted({d for _, d in trends})
+    middle = days[-(-len(days) // 2) - 1]
+    got = jobs.trend_date_read(spark, small_dir)
+    assert sorted((r["iso_code"], r["report_date"]) for r in got.collect()) == sorted(t for t in trends if t[1] == middle)
 
 
 def test_correlation_matches_a_direct_computation(spark, small_dir, odd_dir):
