@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from dailypanel.functions.arithmetic import (
+    as_exact,
     coverage_tier,
     fatality_rate,
     integer_mean,
@@ -72,15 +73,15 @@ def continent_daily_trend(staged_cases: DataFrame) -> DataFrame:
         KEY,
     )
     return rows.groupBy("continent", DATE).agg(
-        F.sum("new_cases").alias("new_cases"),
-        F.sum("new_deaths").alias("new_deaths"),
+        F.try_sum("new_cases").alias("new_cases"),
+        F.try_sum("new_deaths").alias("new_deaths"),
         F.count(F.lit(1)).alias("countries_reporting"),
     )
 
 
 def continent_share_of_global(continent_trend: DataFrame) -> DataFrame:
     """Each continent's share of the day's new cases, in percent to 1 place."""
-    day_total = F.sum("new_cases").over(Window.partitionBy(DATE))
+    day_total = F.try_sum("new_cases").over(Window.partitionBy(DATE))
     return continent_trend.select(
         "continent",
         DATE,
@@ -102,8 +103,8 @@ def weekly_entity_totals(trends: DataFrame) -> DataFrame:
     """Per country and Monday-to-Sunday week: sums, days and the week-end total."""
     df = trends.withColumn("week_start", F.trunc(DATE, "week"))
     return df.groupBy(KEY, "week_start").agg(
-        F.sum("new_cases").alias("new_cases"),
-        F.sum("new_deaths").alias("new_deaths"),
+        F.try_sum("new_cases").alias("new_cases"),
+        F.try_sum("new_deaths").alias("new_deaths"),
         F.count(F.lit(1)).alias("days_reported"),
         F.max_by("cumulative_cases", DATE).alias("cumulative_cases_at_end"),
     )
@@ -113,8 +114,8 @@ def monthly_entity_totals(trends: DataFrame) -> DataFrame:
     """Per country and calendar month: new cases, new deaths and days reported."""
     df = trends.withColumn("month_start", F.trunc(DATE, "month"))
     return df.groupBy(KEY, "month_start").agg(
-        F.sum("new_cases").alias("new_cases"),
-        F.sum("new_deaths").alias("new_deaths"),
+        F.try_sum("new_cases").alias("new_cases"),
+        F.try_sum("new_deaths").alias("new_deaths"),
         F.count(F.lit(1)).alias("days_reported"),
     )
 
@@ -187,8 +188,8 @@ def global_vaccination_trend(staged_vaccinations: DataFrame) -> DataFrame:
     """
     rows = staged_vaccinations.where(~F.col(KEY).startswith("OWID_"))
     return rows.groupBy(DATE).agg(
-        F.sum("new_vaccinations").alias("new_vaccinations"),
-        F.sum("people_fully_vaccinated").alias("people_fully_vaccinated"),
+        F.try_sum("new_vaccinations").alias("new_vaccinations"),
+        F.try_sum("people_fully_vaccinated").alias("people_fully_vaccinated"),
         F.count(F.lit(1)).alias("countries_reporting"),
         F.count("new_vaccinations").alias("countries_with_doses"),
     )
@@ -198,7 +199,7 @@ def vaccination_rolling_mean(staged_vaccinations: DataFrame) -> DataFrame:
     """7-row mean of reported new vaccinations and the daily change in fully vaccinated."""
     w = series(KEY, DATE)
     f = w.rowsBetween(-6, 0)
-    mean = integer_mean(F.sum("new_vaccinations").over(f), F.count("new_vaccinations").over(f), 1)
+    mean = integer_mean(F.sum(as_exact("new_vaccinations")).over(f), F.count("new_vaccinations").over(f), 1)
     change = F.col("people_fully_vaccinated") - F.lag("people_fully_vaccinated", 1, 0).over(w)
     return staged_vaccinations.select(
         KEY,
@@ -340,7 +341,7 @@ def hospital_load_trends(staged_cases: DataFrame) -> DataFrame:
     rows = staged_cases.where(F.col("hosp_patients").isNotNull() | F.col("icu_patients").isNotNull())
     f = series(KEY, DATE).rowsBetween(-6, 0)
     def mean(c):
-        return integer_mean(F.sum(c).over(f), F.count(c).over(f), 1).cast(D20_1)
+        return integer_mean(F.sum(as_exact(c)).over(f), F.count(c).over(f), 1).cast(D20_1)
 
     return rows.select(
         KEY,
@@ -376,8 +377,8 @@ def rolling_fatality_rate(trends: DataFrame, rows: int = 28) -> DataFrame:
     df = trends.select(
         KEY,
         DATE,
-        F.sum("new_cases").over(f).alias("cases_28"),
-        F.sum("new_deaths").over(f).alias("deaths_28"),
+        F.try_sum("new_cases").over(f).alias("cases_28"),
+        F.try_sum("new_deaths").over(f).alias("deaths_28"),
     )
     return df.withColumn(
         "rolling_cfr", integer_ratio("deaths_28", "cases_28", 100, 3).cast(DecimalType(20, 3))
@@ -485,8 +486,8 @@ def continent_rolling_fatality(continent_trend: DataFrame, rows: int = 28) -> Da
     df = continent_trend.select(
         "continent",
         DATE,
-        F.sum("new_cases").over(f).alias("cases_28"),
-        F.sum("new_deaths").over(f).alias("deaths_28"),
+        F.try_sum("new_cases").over(f).alias("cases_28"),
+        F.try_sum("new_deaths").over(f).alias("deaths_28"),
     )
     return df.withColumn(
         "rolling_cfr", integer_ratio("deaths_28", "cases_28", 100, 3).cast(DecimalType(20, 3))

@@ -100,23 +100,26 @@ def final_cast(df: DataFrame, columns: list[str], types: dict) -> DataFrame:
     return df.select(*[F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c) for c in columns])
 
 
-def entity_trends(staged_cases: DataFrame) -> DataFrame:
-    """Daily trend columns that depend on one country only (all but the rank).
-
-    Rows without a continent are left out and missing counts count as 0.
-    Per country, in date order and counting rows: 7-row rolling means rounded
-    to 1 place, running totals and the change from the previous row.  All
-    windows share one partitioning by country, so they cost one shuffle.
-    """
-    base = require_attribute(staged_cases, "continent").select(
+def daily_counts(staged_cases: DataFrame) -> DataFrame:
+    """New cases and deaths per country and day; missing ones are 0, and rows without a continent are left out."""
+    return require_attribute(staged_cases, "continent").select(
         KEY,
         "location",
         DATE,
         F.coalesce(F.col("new_cases"), F.lit(0)).alias("new_cases"),
         F.coalesce(F.col("new_deaths"), F.lit(0)).alias("new_deaths"),
     )
+
+
+def entity_trends(counts: DataFrame) -> DataFrame:
+    """Daily trend columns that depend on one country only (all but the rank).
+
+    Per country, in date order and counting rows: 7-row rolling means rounded
+    to 1 place, running totals and the change from the previous row.  All
+    windows share one partitioning by country, so they cost one shuffle.
+    """
     df = rolling_mean(
-        base, KEY, DATE, {"cases_7day_avg": "new_cases", "deaths_7day_avg": "new_deaths"},
+        counts, KEY, DATE, {"cases_7day_avg": "new_cases", "deaths_7day_avg": "new_deaths"},
         rows=ROLLING_ROWS, places=1,
     )
     df = running_total(df, KEY, DATE, {"cumulative_cases": "new_cases", "cumulative_deaths": "new_deaths"})
@@ -129,7 +132,7 @@ def trend_rows(staged_cases: DataFrame) -> DataFrame:
     The rank compares countries on the same date, so it adds one shuffle by
     date after the per-country windows.
     """
-    df = rank_within(entity_trends(staged_cases), DATE, "new_cases", "daily_rank")
+    df = rank_within(entity_trends(daily_counts(staged_cases)), DATE, "new_cases", "daily_rank")
     return df.select(*TREND_COLUMNS)
 
 

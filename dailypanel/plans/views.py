@@ -41,8 +41,8 @@ def daily_rollup(trends: DataFrame) -> DataFrame:
     and date, so this equals the distinct count without a second aggregation.
     """
     return trends.groupBy("report_date").agg(
-        F.sum("new_cases").alias("global_new_cases"),
-        F.sum("new_deaths").alias("global_new_deaths"),
+        F.try_sum("new_cases").alias("global_new_cases"),
+        F.try_sum("new_deaths").alias("global_new_deaths"),
         F.round(F.sum("cases_7day_avg"), 0).cast("bigint").alias("global_7day_avg_cases"),
         F.round(F.sum("deaths_7day_avg"), 0).cast("bigint").alias("global_7day_avg_deaths"),
         F.max("cumulative_cases").alias("global_cumulative_cases"),
