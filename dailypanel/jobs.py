@@ -76,14 +76,18 @@ def country_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return _panel(spark, data_dir).dimension
 
 
-def quarantine_case_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed case rows that staging does not keep, with the reason."""
-    return staging.quarantine_cases(read_case_reports(spark, data_dir))
+def quarantine_case_rows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Landed case rows that staging does not keep, with the reason; stored below ``out`` with the staged table."""
+    staged, quarantined = staging.split_cases(read_case_reports(spark, data_dir))
+    _stored(staged, out, "staged_cases")
+    return _stored(quarantined, out, "quarantined_cases")
 
 
-def quarantine_vaccination_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed vaccination rows that staging does not keep, with the reason."""
-    return staging.quarantine_vaccinations(read_vaccination_reports(spark, data_dir))
+def quarantine_vaccination_rows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Landed vaccination rows that staging does not keep, with the reason; stored below ``out`` with the staged table."""
+    staged, quarantined = staging.split_vaccinations(read_vaccination_reports(spark, data_dir))
+    _stored(staged, out, "staged_vaccinations")
+    return _stored(quarantined, out, "quarantined_vaccinations")
 
 
 def as_of_load_snapshot(spark: SparkSession, data_dir: str, at=None) -> DataFrame:
@@ -146,6 +150,16 @@ def late_rows_by_delivery_month(spark: SparkSession, data_dir: str) -> DataFrame
     return feed_reports.late_rows_by_delivery_month(read_case_reports(spark, data_dir))
 
 
+def delivery_footprint(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Per month, quarter and year of delivery: rows, and estimates of distinct country-days and countries.
+
+    They come from small summaries of each delivery day, stored below ``out``.
+    """
+    path = f"{out or fresh_folder(spark, 'footprint')}/delivery_days"
+    feed_reports.add_delivery_days(read_case_reports(spark, data_dir), path)
+    return feed_reports.delivery_footprint(feed_reports.read_delivery_days(spark, path))
+
+
 # Marts and views -------------------------------------------------------------
 
 
@@ -257,6 +271,12 @@ def continent_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.continent_daily_trend(_panel(spark, data_dir).staged_cases)
 
 
+def aggregate_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """World and continent totals that the feed delivers itself, against the sums of the staged countries."""
+    raw = read_case_reports(spark, data_dir)
+    return analysis.aggregate_reconciliation(staging.stage_aggregates(raw), analysis.continent_daily_trend(staging.stage_cases(raw)))
+
+
 def continent_share_of_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each continent's percentage of the world's new cases, day by day."""
     trend = analysis.continent_daily_trend(_panel(spark, data_dir).staged_cases)
@@ -481,6 +501,20 @@ def refresh_from_deliveries(spark: SparkSession, data_dir: str, out: str | None
     return build.refresh_from_deliveries(read_feed_lines(spark, data_dir), read_country_lookup(spark, data_dir), out)
 
 
+def withdraw_delivery_day(spark: SparkSession, data_dir: str, out: str | None = None, day=None) -> DataFrame:
+    """Takes back the case rows that landed on one UTC date and rebuilds what is stored below ``out`` without them.
+
+    Returns every country and day whose staged row changes.  By default, the
+    date on which most rows landed.
+    """
+    raw = read_case_reports(spark, data_dir)
+    day = day or history.busiest_load_day(raw)
+    out = out or fresh_folder(spark, "withdrawn")
+    build.withdraw_load_day(raw, out, day)
+    build_all_datasets(spark, data_dir, out)
+    return history.changes_without_load_day(raw, day)
+
+
 def reopen_published_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build everything in one session, then count the published rows in a new one that only opens what was stored."""
     out = fresh_folder(spark, "build")

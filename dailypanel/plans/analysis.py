@@ -79,6 +79,41 @@ def continent_daily_trend(staged_cases: DataFrame) -> DataFrame:
     )
 
 
+#: Continent of each aggregate in the feed; the world sums all of them.
+AGGREGATED_CONTINENTS = {
+    "OWID_EUR": "Europe",
+    "OWID_ASI": "Asia",
+    "OWID_NAM": "North America",
+    "OWID_SAM": "South America",
+    "OWID_AFR": "Africa",
+    "OWID_OCE": "Oceania",
+}
+WORLD = "OWID_WRL"
+
+
+def aggregate_reconciliation(staged_aggregates: DataFrame, continent_trend: DataFrame) -> DataFrame:
+    """Per aggregate and day of the feed: its own counts, the countries' sums and the gap between them."""
+    code = F.lit(None).cast("string")
+    for aggregate, continent in AGGREGATED_CONTINENTS.items():
+        code = F.when(F.col("continent") == continent, aggregate).otherwise(code)
+    own = continent_trend.withColumn(KEY, F.explode(F.array(code, F.lit(WORLD)))).where(F.col(KEY).isNotNull())
+    sums = own.groupBy(KEY, DATE).agg(
+        F.try_sum("new_cases").alias("summed_cases"),
+        F.try_sum("new_deaths").alias("summed_deaths"),
+        F.sum("countries_reporting").alias("countries_reporting"),
+    )
+    df = staged_aggregates.select(KEY, DATE, F.col("new_cases").alias("reported_cases"), F.col("new_deaths").alias("reported_deaths"))
+    df = df.join(sums, [KEY, DATE], "left")
+    none = F.col("countries_reporting").isNull()
+    df = df.withColumns({c: F.when(none, F.lit(0)).otherwise(F.col(c)).cast("bigint") for c in ("summed_cases", "summed_deaths")})
+    return df.select(
+        KEY, DATE,
+        "reported_cases", "summed_cases", F.try_subtract("reported_cases", "summed_cases").alias("cases_gap"),
+        "reported_deaths", "summed_deaths", F.try_subtract("reported_deaths", "summed_deaths").alias("deaths_gap"),
+        F.coalesce("countries_reporting", F.lit(0)).cast("bigint").alias("countries_reporting"),
+    )
+
+
 def continent_share_of_global(continent_trend: DataFrame) -> DataFrame:
     """Each continent's share of the day's new cases, in percent to 1 place."""
     day_total = F.try_sum("new_cases").over(Window.partitionBy(DATE))

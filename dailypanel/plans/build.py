@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
+from dailypanel.functions.parsing import utc_date
 from dailypanel.operators.quality import observe_constraints
 from dailypanel.plans import marts, staging, views
 from dailypanel.plans.panel import Panel
@@ -32,7 +33,7 @@ from dailypanel.schemas import (
     CASE_FEED_FIELDS, LOAD_TIME, SUMMARY_RULES, TREND_RULES, VACCINATION_FEED_FIELDS, WAVE_RULES,
 )
 from dailypanel.sources.feed_csv import land_feed_lines
-from dailypanel.sources.storage import Draft, current_version, grid_read, read_stored, replace_table, write_grid
+from dailypanel.sources.storage import Draft, current_version, grid_read, has_table, read_stored, replace_table, write_grid
 
 # Dataset name -> published view name, in dependency order.
 VIEW_NAMES = {
@@ -53,6 +54,7 @@ STORED_MARTS = ["daily_trends", "country_summary", "wave_onsets"]
 TREND_KEYS = ("iso_code", "report_date")
 
 CATALOGUE = "catalogue"
+WITHDRAWN = "withdrawn_cases"
 CATALOGUE_SCHEMA = "view_name string, folder string, schema string"
 
 BUILD_REPORT_SCHEMA = StructType(
@@ -189,6 +191,28 @@ def read_trends(spark: SparkSession, out: str, code: str | None = None, start=No
     return grid_read(spark, folder, marts.TREND_SCHEMA, TREND_KEYS, codes, dates)
 
 
+def withdraw_load_day(raw_cases: DataFrame, out: str, day) -> None:
+    """Moves the case rows that landed on UTC date ``day`` to the withdrawn table of the builds below ``out``.
+
+    Later builds there leave out every row that landed on a withdrawn date.
+    """
+    spark = raw_cases.sparkSession
+    path = f"{out.rstrip('/')}/{WITHDRAWN}"
+    rows = raw_cases.where(utc_date(LOAD_TIME) == F.lit(day).cast("date"))
+    if has_table(spark, path):
+        rows = rows.unionByName(read_stored(spark, path).where(utc_date(LOAD_TIME) != F.lit(day).cast("date")))
+    replace_table(rows, path)
+
+
+def without_withdrawn(raw_cases: DataFrame, out: str) -> DataFrame:
+    """The landed case rows but those of withdrawn dates."""
+    path = f"{out.rstrip('/')}/{WITHDRAWN}"
+    if not has_table(raw_cases.sparkSession, path):
+        return raw_cases
+    days = [r[0] for r in read_stored(raw_cases.sparkSession, path).select(utc_date(LOAD_TIME)).distinct().collect()]
+    return raw_cases.where(~utc_date(LOAD_TIME).isin(days))
+
+
 def build(
     raw_cases: DataFrame,
     raw_vaccinations: DataFrame,
@@ -202,7 +226,7 @@ def build(
     :class:`BuildStopped`, to rehearse a restart.
     """
     store = _Store(raw_cases.sparkSession, out)
-    panel = Panel(raw_cases, raw_vaccinations, lookup)
+    panel = Panel(without_withdrawn(raw_cases, out), raw_vaccinations, lookup)
     staged_cases = store.add("stage_cases", panel.staged_cases)
     staged_vacc = store.add("stage_vaccinations", panel.staged_vaccinations)
     dimension = store.add("country_dimension", staging.country_dimension(staged_cases, panel.lookup))

@@ -116,6 +116,12 @@ def stage_cases(raw: DataFrame) -> DataFrame:
     return drop_negative_rows(type_case_rows(winners), _NEGATIVE_CHECKED)
 
 
+def stage_aggregates(raw: DataFrame) -> DataFrame:
+    """The pre-aggregated entities that :func:`stage_cases` leaves out, staged under its other rules."""
+    winners = winning_deliveries(raw, CASE_FEED_FIELDS, None).where(F.col(CODE).isin(AGGREGATE_CODES))
+    return drop_negative_rows(type_case_rows(winners), _NEGATIVE_CHECKED)
+
+
 def staged_case(winner: Column) -> Column:
     """The staged row, without its key, of a struct with a winning delivery's raw fields.
 
@@ -143,13 +149,13 @@ def stage_vaccinations(raw: DataFrame) -> DataFrame:
     return running_max(typed, "iso_code", "report_date", CUMULATIVE_VACCINATION_COLUMNS)
 
 
-def quarantine_rows(
+def split_feed(
     raw: DataFrame,
     fields: list[str],
     exclude: list[str] | None,
     negative_of=None,
-) -> DataFrame:
-    """Every landed row staging does not keep, with the first reason that applies.
+) -> tuple[DataFrame, DataFrame]:
+    """The winning deliveries, and every landed row staging does not keep, with the first reason that applies.
 
     Reasons: ``blank_key``, ``aggregate``, ``bad_date``, ``superseded`` and,
     when ``negative_of`` (a function of a typed-value accessor) is given,
@@ -166,13 +172,13 @@ def quarantine_rows(
     numbered = classify_rows(raw, exclude).withColumn(ROW, F.monotonically_increasing_id())
     rows = write_and_reread(numbered.select(CODE, DATE, REASON, ROW, *landed), "classified-rows")
     competing = rows.where(F.col(REASON).isNull())
-    winners = latest_per_key(competing, [CODE, DATE], [LOAD_TIME, *fields, ROW])
+    winners = write_and_reread(latest_per_key(competing, [CODE, DATE], [LOAD_TIME, *fields, ROW]), "winning-rows")
     superseded = competing.join(winners.select(ROW), ROW, "left_anti")
     out = rows.where(F.col(REASON).isNotNull()).select(*landed, REASON)
     out = out.unionByName(superseded.select(*landed, F.lit(SUPERSEDED).alias(REASON)))
     if negative_of is not None:
         out = out.unionByName(winners.where(negative_of(F.col)).select(*landed, F.lit(NEGATIVE).alias(REASON)))
-    return out
+    return winners.drop(ROW), out
 
 
 def case_is_negative(value) -> Column:
@@ -183,14 +189,16 @@ def case_is_negative(value) -> Column:
     return cond
 
 
-def quarantine_cases(raw: DataFrame) -> DataFrame:
-    """Landed case rows that staging does not keep, with the reason."""
-    return quarantine_rows(raw, CASE_FEED_FIELDS, AGGREGATE_CODES, case_is_negative)
+def split_cases(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The staged case panel, and the landed rows that it does not keep, with the reason."""
+    winners, quarantined = split_feed(raw, CASE_FEED_FIELDS, AGGREGATE_CODES, case_is_negative)
+    return drop_negative_rows(type_case_rows(winners), _NEGATIVE_CHECKED), quarantined
 
 
-def quarantine_vaccinations(raw: DataFrame) -> DataFrame:
-    """Landed vaccination rows that staging does not keep, with the reason."""
-    return quarantine_rows(raw, VACCINATION_FEED_FIELDS, None, None)
+def split_vaccinations(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The staged vaccination panel, and the landed rows that it does not keep, with the reason."""
+    winners, quarantined = split_feed(raw, VACCINATION_FEED_FIELDS, None, None)
+    return running_max(type_vaccination_rows(winners), "iso_code", "report_date", CUMULATIVE_VACCINATION_COLUMNS), quarantined
 
 
 def country_dimension(staged_cases: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -35,6 +35,11 @@ def _fs_and_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath, jvm
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs_and_path(spark, path)
+    return fs.exists(hpath)
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for stored marts and checkpoints.
 

@@ -6,10 +6,12 @@ import inspect
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from comparison import diff, spark_rows
 from dailypanel import jobs
-from dailypanel.plans import build, staging
+from dailypanel.functions.parsing import utc_date
+from dailypanel.plans import build, history, staging
 from dailypanel.sources.storage import fresh_folder, has_table, read_stored
 from dailypanel.sources.tables import read_case_reports, read_country_lookup, read_vaccination_reports
 
@@ -25,6 +27,11 @@ _EFFECTFUL = {
     "land_vaccination_feed",
     "refresh_from_deliveries",
     "reopen_published_views",
+    "quarantine_case_rows",
+    "quarantine_vaccination_rows",
+    "staged_case_history",
+    "delivery_footprint",
+    "withdraw_delivery_day",
 }
 _PLANNABLE = sorted(
     name
@@ -123,6 +130,22 @@ def test_a_later_session_opens_the_latest_build(spark, small_dir, odd_dir):
     assert any(not r["stored"] for mart in build.STORED_MARTS for r in counts[mart])  # a failed check is among the cases
 
 
+def test_a_withdrawn_delivery_day_stays_out_of_later_builds(spark, odd_dir):
+    raw = read_case_reports(spark, odd_dir)
+    day, out = history.busiest_load_day(raw), fresh_folder(spark, "withdrawn")
+    changes = jobs.withdraw_delivery_day(spark, odd_dir, out)
+    rest = raw.where(utc_date("loaded_at") != F.lit(day))
+    assert 0 < rest.count() < raw.count()
+    for _ in range(2):
+        assert not diff(spark_rows(spark.table("stg_cases")), spark_rows(staging.stage_cases(rest)))
+        assert read_stored(spark, f"{out}/{build.WITHDRAWN}").count() == raw.count() - rest.count()
+        jobs.build_all_datasets(spark, odd_dir, out)
+    counts = {r["change"]: r["count"] for r in changes.groupBy("change").count().collect()}
+    before, after = staging.stage_cases(raw), staging.stage_cases(rest)
+    assert before.count() - counts.get("removed", 0) + counts.get("returned", 0) == after.count()
+    assert counts["removed"] + counts["reverted"] == before.exceptAll(after).count()
+
+
 def test_refresh_lands_and_builds_alike_each_time(spark, odd_dir):
     lines = spark.read.parquet(f"{odd_dir}/feed_lines.parquet")
     lookup = read_country_lookup(spark, odd_dir)

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import statistics
+
 from pyspark.sql import functions as F
 
+from builders import case_rows, days, lookup_rows, vaccination_rows
 from comparison import diff, spark_rows
 from dailypanel import jobs
+from dailypanel.plans import analysis, feed_reports, staging
 from dailypanel.plans.feed_reports import keyed_rows
+from dailypanel.plans.panel import Panel
+from dailypanel.sources.storage import fresh_folder
 from dailypanel.sources.tables import read_case_reports
 
 
@@ -85,3 +92,85 @@ def test_correlation_matches_a_direct_computation(spark, small_dir, odd_dir):
         cov = sum((x - mx) * (y - my) for x, y in zip(xs, ys))
         r = cov / math.sqrt(sum((x - mx) ** 2 for x in xs) * sum((y - my) ** 2 for y in ys))
         assert abs(got["pearson_r"] - r) < 1e-9
+
+
+def test_footprint_from_summaries_added_in_turn(spark, small_dir):
+    """Estimates of merged days are within 5% of exact counts, also when a day is delivered again."""
+    raw = read_case_reports(spark, small_dir)
+    path = fresh_folder(spark, "delivery-days")
+    for rows in (raw.where("loaded_at < '2024-09-15'"), raw.where("loaded_at >= '2024-09-10'")):
+        feed_reports.add_delivery_days(rows, path)
+    got = {(r["period"], r["period_start"]): r for r in feed_reports.delivery_footprint(feed_reports.read_delivery_days(spark, path)).collect()}
+    exact = keyed_rows(raw).select("_code", "_date", F.explode(F.array(*[
+        F.struct(F.lit(p).alias("period"), F.trunc("loaded_at", p).alias("start")) for p in ("month", "quarter", "year")
+    ])).alias("p"))
+    exact = exact.groupBy("p.period", "p.start").agg(
+        F.count("*").alias("n"), F.count_distinct("_code", "_date").alias("days"), F.count_distinct("_code").alias("codes")
+    ).collect()
+    assert len(exact) == len(got) > 3
+    for r in exact:
+        found = got[r["period"], r["start"]]
+        assert found["rows_received"] == r["n"]
+        assert abs(found["country_days"] - r["days"]) <= 0.05 * r["days"]
+        assert abs(found["countries"] - r["codes"]) <= 0.05 * r["codes"]
+
+
+def test_huge_counts_stop_no_report(spark):
+    """Sums beyond bigint are NULL; the counts are made up."""
+    huge = 9 * 10**18
+    rows = [r for code in ("AAA", "BBB") for r in days("2024-01-01", [huge] * 9, code=code, hosp_patients=huge, icu_patients=huge)]
+    panel = Panel(case_rows(spark, rows), vaccination_rows(spark, days("2024-01-01", [huge] * 9, field="new_vaccinations")), lookup_rows(spark, []))
+    assert {r["global_new_cases"] for r in panel.global_series.collect()} == {None}
+    trend = analysis.continent_daily_trend(panel.staged_cases)
+    for report in (
+        trend, analysis.continent_share_of_global(trend), analysis.continent_rolling_fatality(trend),
+        analysis.weekly_entity_totals(panel.trends), analysis.monthly_entity_totals(panel.trends),
+        analysis.rolling_fatality_rate(panel.trends), analysis.hospital_load_trends(panel.staged_cases),
+        analysis.global_vaccination_trend(panel.staged_vaccinations), analysis.vaccination_rolling_mean(panel.staged_vaccinations),
+    ):
+        assert report.collect()
+
+
+def test_lag_of_deaths_behind_cases(spark):
+    """Deaths follow cases by nine days in one made-up country; another reports too little."""
+    cases = [100 + 50 * (i % 17) + i * i % 31 for i in range(90)]
+    rows = [r | {"new_deaths": cases[max(i - 9, 0)] // 10} for i, r in enumerate(days("2024-01-01", cases))]
+    rows += days("2024-01-01", [5, 6, 7], code="BBB")
+    trends = Panel(case_rows(spark, rows)).trends
+    got = {r["iso_code"]: r for r in analysis.lag_adjusted_fatality_rate(trends).collect()}
+    mean = {r["report_date"]: (float(r["cases_7day_avg"]), float(r["deaths_7day_avg"])) for r in trends.where("iso_code = 'AAA'").collect()}
+    best = {}
+    for lag in range(29):
+        pairs = [(x, mean[d + dt.timedelta(lag)][1]) for d, (x, _) in mean.items() if d + dt.timedelta(lag) in mean]
+        best[lag] = statistics.correlation(*zip(*pairs))
+    lag = max(best, key=lambda k: (round(best[k], 4), -k))
+    a = got["AAA"]
+    assert a["lag_days"] == lag == 9 and abs(a["correlation"] - best[9]) < 1e-9
+    assert a["cases_at_lag"] == sum(cases[:81]) and a["cumulative_deaths"] == sum(r["new_deaths"] for r in rows[:90])
+    assert float(a["adjusted_fatality_rate"]) == round(100 * a["cumulative_deaths"] / a["cases_at_lag"], 3)
+    assert tuple(got["BBB"])[1:] == (None, None, 0, None, None)
+
+
+def test_aggregates_against_the_sums_of_countries(spark):
+    day = {"report_date": "2024-01-01", "new_deaths": 1}
+    rows = [
+        day | {"iso_code": "AAA", "new_cases": 5}, day | {"iso_code": "BBB", "new_cases": 7, "continent": "Europe"},
+        day | {"iso_code": "OWID_WRL", "new_cases": 13, "continent": ""}, day | {"iso_code": "owid_eur ", "new_cases": 7, "continent": None},
+        day | {"iso_code": "OWID_AFR", "new_cases": None}, day | {"iso_code": "OWID_ASI", "new_cases": -5},
+    ]
+    raw = case_rows(spark, rows)
+    df = analysis.aggregate_reconciliation(staging.stage_aggregates(raw), analysis.continent_daily_trend(staging.stage_cases(raw)))
+    got = {r["iso_code"]: tuple(r)[2:] for r in df.collect()}
+    assert got == {"OWID_WRL": (13, 12, 1, 1, 2, -1, 2), "OWID_EUR": (7, 7, 0, 1, 1, 0, 1), "OWID_AFR": (None, 0, None, 1, 0, 1, 0)}
+
+
+def test_surges_count_in_the_tier_of_their_day(spark, small_dir):
+    """Onsets and reports add up over tiers, and match a plain grouping of the three reports behind them."""
+    tier = {(r["iso_code"], r["report_date"]): r["vacc_tier"] for r in jobs.coverage_tier_as_of_date(spark, small_dir).collect()}
+    onsets = [tier.get((r["iso_code"], r["wave_start_date"])) for r in jobs.wave_onsets(spark, small_dir).collect()]
+    got = {r["vacc_tier"]: r for r in jobs.surges_by_vaccination_coverage(spark, small_dir).collect()}
+    for name, r in got.items():
+        assert r["reports"] == sum(t == name for t in tier.values()) and r["onsets"] == onsets.count(name)
+        assert r["countries"] == len({c for (c, _), t in tier.items() if t == name})
+        assert abs(float(r["onsets_per_1000_reports"]) - 1000 * r["onsets"] / r["reports"]) <= 0.05 + 1e-9
+    assert set(got) == set(tier.values())

@@ -63,7 +63,7 @@ def test_negative_winner_removes_the_day(spark):
         {"iso_code": "AAA", "report_date": "2021-01-06", "new_cases": 3, "new_deaths": -2},
     ])
     assert staging.stage_cases(raw).count() == 0
-    reasons = sorted(r["reason"] for r in staging.quarantine_cases(raw).collect())
+    reasons = sorted(r["reason"] for r in staging.split_cases(raw)[1].collect())
     assert reasons == ["negative", "negative", "superseded"]
 
 
@@ -79,7 +79,7 @@ def test_same_time_ties_go_to_greater_raw_fields(spark):
 def test_quarantine_accounts_for_every_landed_row(spark):
     row = {"iso_code": "AAA", "report_date": "2021-01-05", "new_cases": 5}
     raw = case_rows(spark, [row, row, row, {**row, "new_cases": 4}, {"iso_code": None, "report_date": "x"}])
-    q = staging.quarantine_cases(raw)
+    q = staging.split_cases(raw)[1]
     assert q.count() + staging.stage_cases(raw).count() == raw.count()
     assert sorted(r["reason"] for r in q.collect()) == ["blank_key", "superseded", "superseded", "superseded"]
 

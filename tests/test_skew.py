@@ -47,7 +47,7 @@ def test_hot_country_stages_like_the_sql(spark):
         ),
     )
     assert not diff(spark_rows(staging.stage_cases(df)), duckdb_rows(con, STAGED_CASES))
-    assert not diff(spark_rows(staging.quarantine_cases(df)), duckdb_rows(con, QUARANTINED_CASE_ROWS))
+    assert not diff(spark_rows(staging.split_cases(df)[1]), duckdb_rows(con, QUARANTINED_CASE_ROWS))
 
 
 def test_deduplication_reduces_before_the_shuffle(spark):
@@ -61,7 +61,7 @@ def test_deduplication_reduces_before_the_shuffle(spark):
 def test_quarantine_never_gathers_a_hot_key(spark):
     tuples, _ = _skewed_feed(spark)
     df = spark.createDataFrame(tuples + tuples[-5:], CASE_LANDED_SCHEMA).repartition(6)
-    found = staging.quarantine_cases(df)
+    found = staging.split_cases(df)[1]
     assert found.count() + staging.stage_cases(df).count() == len(tuples) + 5
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join" in line]
