@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailypanel.plans import analysis, build, feed_reports, history, incremental, marts, staging, summaries, views
+from dailypanel.plans import analysis, build, feed_reports, forecast, history, incremental, marts, staging, summaries, views
 from dailypanel.plans.panel import Panel
 from dailypanel.schemas import CASE_FEED_FIELDS, VACCINATION_FEED_FIELDS
 from dailypanel.sources.feed_csv import audit_feed_files, land_feed_lines
@@ -112,6 +112,12 @@ def reporting_completeness_by_delay(spark: SparkSession, data_dir: str) -> DataF
     return history.completeness_by_delay(read_case_reports(spark, data_dir))
 
 
+def nowcast_recent_cases(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+    """Where the counts of the four weeks up to ``day`` will settle; by default up to when half of the feed had landed."""
+    raw = read_case_reports(spark, data_dir)
+    return forecast.nowcast(raw, day or history.half_loaded_day(raw))
+
+
 # Feed profiles and audits ----------------------------------------------------
 
 
@@ -411,6 +417,11 @@ def surges_by_vaccination_coverage(spark: SparkSession, data_dir: str) -> DataFr
     return analysis.surges_by_vaccination_coverage(p.trends, p.waves, p.staged_vaccinations)
 
 
+def case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's new cases for the next 14 days, and the same forecast made at earlier dates."""
+    return forecast.case_forecast(_panel(spark, data_dir).trends)
+
+
 def coverage_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country: first dates at 30% and 60% full coverage, and the peak."""
     return analysis.coverage_milestones(_panel(spark, data_dir).staged_vaccinations)

@@ -57,6 +57,12 @@ def half_loaded_time(raw: DataFrame):
     return raw.agg(F.timestamp_micros(middle.cast("bigint")).alias("at")).first()["at"]
 
 
+def half_loaded_day(raw: DataFrame):
+    """The UTC date of :func:`half_loaded_time`; None for an empty feed."""
+    micros = F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY unix_micros({LOAD_TIME}))")
+    return raw.agg(utc_date(F.timestamp_micros(micros.cast("bigint"))).alias("day")).first()["day"]
+
+
 def _state_changes(raw: DataFrame, old: Column, new: Column, names: tuple[str, str, str], suffixes: tuple[str, str]) -> DataFrame:
     """Countries and days whose staged row differs between two selections of the landed rows.
 
@@ -95,30 +101,38 @@ def changes_without_load_day(raw: DataFrame, day) -> DataFrame:
     return _state_changes(raw, F.lit(True), others, ("returned", "removed", "reverted"), ("before", "after"))
 
 
-def completeness_by_delay(raw: DataFrame) -> DataFrame:
-    """Per country and delay of 0 to 28 days: the share of days' final counts that was known by then.
+def known_by_delay(history: DataFrame, latest) -> DataFrame:
+    """(iso_code, delay_days, known, final): a settled day's count as known so many days later, and its final count.
 
-    Looks at countries' days that are at least 28 days older than the latest
-    load.  Each period of the history covers a range of delays, so all 29 past
-    states come from one pass.
+    Days are settled when they are at least 28 days older than ``latest``; those
+    without a staged row or a continent now are left out.  Each period of the
+    history covers a range of delays, so all 29 past states come from one pass.
+    NULL counts are 0.
     """
-    latest = raw.agg(F.max(utc_date(LOAD_TIME)).alias("day")).first()["day"]
-    history = staged_case_history(raw).where(F.datediff(F.lit(latest), "report_date") >= LONGEST_DELAY)
     days = Window.partitionBy("iso_code", "report_date")
-    final = F.when(F.col("valid_to").isNull() & ~is_blank("continent"), F.struct(F.coalesce("new_cases", F.lit(0)).alias("cases")))
-    history = history.withColumn("final", F.max(final).over(days)).where("final is not null")
+    final = F.when(F.col("valid_to").isNull() & ~is_blank("continent"), F.coalesce("new_cases", F.lit(0)))
+    settled = history.where(F.datediff(F.lit(latest), "report_date") >= LONGEST_DELAY).withColumn("final", F.max(final).over(days))
     first = F.greatest(F.datediff(utc_date("valid_from"), "report_date"), F.lit(0))
     last = F.least(F.coalesce(F.datediff(utc_date("valid_to"), "report_date") - 1, F.lit(LONGEST_DELAY)), F.lit(LONGEST_DELAY))
-    none = F.lit(None).cast("bigint")
-    entry = lambda delay, known, total: F.struct(delay.alias("delay_days"), known.alias("known"), total.alias("final"))
-    known = F.when(first <= last, F.transform(F.sequence(first, last), lambda d: entry(d, F.coalesce("new_cases", F.lit(0)), none)))
-    total = F.when(F.col("valid_to").isNull(), F.transform(F.sequence(F.lit(0), F.lit(LONGEST_DELAY)), lambda d: entry(d, none, F.col("final.cases"))))
-    nothing = F.array().cast("array<struct<delay_days:int,known:bigint,final:bigint>>")
-    entries = history.select("iso_code", F.explode(F.concat(F.coalesce(known, nothing), F.coalesce(total, nothing))).alias("e"))
-    sums = entries.groupBy("iso_code", F.col("e.delay_days").cast("bigint").alias("delay_days")).agg(
-        F.count("e.known").alias("days_known"),
-        F.coalesce(F.try_sum("e.known"), F.when(F.count("e.known") == 0, 0)).alias("known_cases"),
-        F.try_sum("e.final").alias("final_cases"),
+    rows = settled.where(F.col("final").isNotNull()).withColumns({"first": first.cast("bigint"), "last": last.cast("bigint")}).where("first <= last")
+    return rows.select(
+        "iso_code", F.explode(F.sequence("first", "last")).alias("delay_days"), F.coalesce("new_cases", F.lit(0)).alias("known"), "final"
+    )
+
+
+def completeness_by_delay(raw: DataFrame) -> DataFrame:
+    """Per country and delay of 0 to 28 days: the share of days' final counts that was known by then.
+
+    Looks at countries' days that are at least 28 days older than the latest load.
+    """
+    latest = raw.agg(F.max(utc_date(LOAD_TIME)).alias("day")).first()["day"]
+    history = staged_case_history(raw)
+    known = known_by_delay(history, latest).groupBy("iso_code", "delay_days").agg(
+        F.count("*").alias("days_known"), F.try_sum("known").alias("known_cases")
     )
-    share = integer_ratio("known_cases", "final_cases", 100, 1).cast(DecimalType(20, 1))
-    return sums.withColumn("completeness_pct", share)
+    settled = history.where(F.col("valid_to").isNull() & ~is_blank("continent") & (F.datediff(F.lit(latest), "report_date") >= LONGEST_DELAY))
+    finals = settled.groupBy("iso_code").agg(F.try_sum(F.coalesce("new_cases", F.lit(0))).alias("final_cases"))
+    rows = finals.withColumn("delay_days", F.explode(F.expr(f"sequence(0L, {LONGEST_DELAY}L)"))).join(known, ["iso_code", "delay_days"], "left")
+    rows = rows.withColumn("known_cases", F.when(F.col("days_known").isNull(), F.lit(0)).otherwise(F.col("known_cases")).cast("bigint"))
+    share = integer_ratio("known_cases", "final_cases", 100, 1).cast(DecimalType(20, 1)).alias("completeness_pct")
+    return rows.select("iso_code", "delay_days", F.coalesce("days_known", F.lit(0)).cast("bigint").alias("days_known"), "known_cases", "final_cases", share)
