@@ -59,7 +59,7 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of a training mixture, a row for each time one is read."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    return mixing.mix_sources(docs, MOST_REPEATS).select("doc_id", "source", "epoch")
+    return mixing.mix_sources(docs, MOST_REPEATS).select("doc_id", "source", "epoch", "place")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
