@@ -124,23 +124,10 @@ class Draft:
             fs.delete(folder, True)
 
 
-def replace_table(
-    df: DataFrame,
-    path: str,
-    partition_by: list[str] | None = None,
-    cluster_by: list[str] | None = None,
-) -> str:
-    """Store ``df`` as the new version of the table at ``path``; return its folder.
-
-    With ``cluster_by`` the rows are range-partitioned and sorted on those
-    columns first, so each file covers a narrow key range and its Parquet
-    statistics let a filtered read skip the rest.
-    """
-    out = df
-    if cluster_by:
-        out = out.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Store ``df`` as the new version of the table at ``path``; return its folder."""
     with Draft(df.sparkSession, path) as draft:
-        out.write.partitionBy(*partition_by or []).parquet(draft.folder)
+        df.write.partitionBy(*partition_by or []).parquet(draft.folder)
         return draft.publish(path)
 
 
