@@ -199,9 +199,12 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     Spark's dynamic partition overwrite stages the new files and swaps each
     touched partition at job commit; partitions ``df`` does not mention keep
     their files.  ``df`` must not read ``path`` lazily (checkpoint it first).
+
+    Each partition is written by one task as one file, so partitions should be
+    small, such as the months of a panel.
     """
     (
-        df.write.mode("overwrite")
+        df.repartition(partition_col).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
@@ -209,9 +212,9 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
 
 
 def overwrite_all(df: DataFrame, path: str, partition_col: str) -> None:
-    """Replace the whole partitioned table at ``path`` with ``df``."""
+    """Replace the whole partitioned table at ``path`` with ``df``, one file for each partition."""
     (
-        df.write.mode("overwrite")
+        df.repartition(partition_col).write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(partition_col)
         .parquet(path)
