@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailypanel.plans import analysis, build, feed_reports, forecast, history, incremental, marts, staging, summaries, views
+from dailypanel.plans import analysis, build, detection, feed_reports, forecast, history, incremental, leads, marts, staging, summaries, views
 from dailypanel.plans.panel import Panel
 from dailypanel.schemas import CASE_FEED_FIELDS, VACCINATION_FEED_FIELDS
 from dailypanel.sources.feed_csv import audit_feed_files, land_feed_lines
@@ -464,6 +464,17 @@ def delivery_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_reports.delivery_freshness(read_case_reports(spark, data_dir))
 
 
+def leading_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country: the country whose case curve ran ahead of it most closely, and by how many days."""
+    return leads.leading_countries(_panel(spark, data_dir).trends)
+
+
+def surge_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per surge onset ever shown: the load that first showed it, its delay, and whether it still stands."""
+    panel = _panel(spark, data_dir)
+    return detection.surge_detection_delay(panel.raw_cases, panel.waves)
+
+
 # Build, publish and stored reads ---------------------------------------------
 
 def build_all_datasets(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

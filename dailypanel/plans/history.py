@@ -9,7 +9,7 @@ finds both winners of each day.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -23,22 +23,30 @@ from dailypanel.schemas import AGGREGATE_CODES, CASE_FEED_FIELDS, LOAD_TIME, STA
 LONGEST_DELAY = 28
 
 
+def _in_time() -> WindowSpec:
+    return Window.partitionBy(CODE, DATE).orderBy(LOAD_TIME)
+
+
+def staged_case_changes(raw: DataFrame) -> DataFrame:
+    """Every change of a country and day's staged row: the load time and the new ``state``, NULL if it vanished.
+
+    Rows of one load are reduced to their winner first, so the window sees each
+    country and day once per load that had it.
+    """
+    loads = latest_per_key(competing_rows(raw, AGGREGATE_CODES), [CODE, DATE, LOAD_TIME], CASE_FEED_FIELDS)
+    states = loads.select(CODE, DATE, LOAD_TIME, staged_case(F.struct(*CASE_FEED_FIELDS)).alias("state"))
+    before = F.lag("state").over(_in_time())
+    return states.withColumn("before", before).where(~F.col("state").eqNullSafe(F.col("before"))).drop("before")
+
+
 def staged_case_history(raw: DataFrame) -> DataFrame:
     """One row per unbroken period in which a country and day had the same staged row.
 
     ``valid_from`` is the load time that began the period, ``valid_to`` the one
     that ended it, NULL if the row still holds.  A redelivery with equal values
     starts no period; a winner with negative counts ends one and starts none.
-
-    Rows of one load are reduced to their winner first, so the window sees each
-    country and day once per load that had it.
     """
-    loads = latest_per_key(competing_rows(raw, AGGREGATE_CODES), [CODE, DATE, LOAD_TIME], CASE_FEED_FIELDS)
-    state = staged_case(F.struct(*CASE_FEED_FIELDS))
-    in_time = Window.partitionBy(CODE, DATE).orderBy(LOAD_TIME)
-    states = loads.select(CODE, DATE, LOAD_TIME, state.alias("state"))
-    changes = states.withColumn("before", F.lag("state").over(in_time)).where(~F.col("state").eqNullSafe(F.col("before")))
-    periods = changes.withColumn("valid_to", F.lead(LOAD_TIME).over(in_time)).where("state is not null")
+    periods = staged_case_changes(raw).withColumn("valid_to", F.lead(LOAD_TIME).over(_in_time())).where("state is not null")
     key = {"iso_code": F.col(CODE), "report_date": F.col(DATE)}
     columns = [key.get(c[0], F.col(f"state.{c[0]}")).alias(c[0]) for c in STAGED_CASE_COLUMNS]
     return periods.select(*columns, F.col(LOAD_TIME).alias("valid_from"), "valid_to")
