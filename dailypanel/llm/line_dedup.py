@@ -7,6 +7,10 @@ holds ``FANOUT`` runs they are merged into one run of the next level, so a batch
 meets few runs however many came before.  A merged run takes the place of its
 parts in the list of runs; their files are left as they are.
 
+Runs lie in sorted buckets of the hashes, as do the lines of a new batch.  The
+joins between them read bucket by bucket, so the runs are never shuffled again:
+only the new batch moves, and what is merged, once for each level.
+
 Only DataFrame functions are used.
 """
 
@@ -14,16 +18,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dailypanel.llm.common import SPACES, stored
+from dailypanel.sources.storage import fresh_folder
 
 #: Runs of one level that are merged into the next.
 FANOUT = 3
 #: Shortest line key, in characters, that counts as repeated.
 LEAST_CHARS = 10
+#: The 128 bits of a line's hash.
+HASHES = ["high", "low"]
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -50,6 +58,7 @@ class LineRuns:
     """The lines seen so far: runs of (high, low, owner), by level."""
 
     levels: list[list[DataFrame]] = field(default_factory=list)
+    buckets: int | None = None
 
     def runs(self) -> list[DataFrame]:
         return [run for level in self.levels for run in level]
@@ -61,12 +70,22 @@ class LineRuns:
         if len(self.levels[level]) == FANOUT:
             merged = reduce(DataFrame.unionByName, self.levels[level])
             self.levels[level] = []
-            self.add(_run(merged), level + 1)
+            self.add(self.store(merged.repartition(self.buckets, *HASHES)), level + 1)
 
+    def store(self, lines: DataFrame) -> DataFrame:
+        """Lines stored in buckets of their hashes, each in order, under the shared work folder.
 
-def _run(lines: DataFrame) -> DataFrame:
-    """Lines stored in the order of their hashes, so that merging and joining runs reads them in order."""
-    return stored(lines.select("high", "low", "owner").repartition("high", "low").sortWithinPartitions("high", "low"), "line-run")
+        All runs get the number of buckets that shuffles had at the first one.
+        Buckets need a table; its name is given up again, the files stay.
+        """
+        spark = lines.sparkSession
+        self.buckets = self.buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        name = f"line_run_{uuid4().hex}"
+        writer = lines.write.format("parquet").option("path", fresh_folder(spark, "line-run"))
+        writer.bucketBy(self.buckets, *HASHES).sortBy(*HASHES).saveAsTable(name)
+        run = spark.table(name)
+        spark.sql(f"DROP TABLE {name}")
+        return run
 
 
 def dedup_lines(
@@ -88,21 +107,21 @@ def dedup_lines(
     runs = runs if runs is not None else LineRuns()
     lines = df.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("doc"), F.explode(_keys(F.col(text), least_chars)).alias("line"))
     lines = stored(lines.select("doc", "line.at", "line.high", "line.low"), "lines")
-    first = stored(lines.groupBy("high", "low").agg(F.min("doc").alias("owner"), F.max("doc").alias("last")), "batch-lines")
+    first = runs.store(lines.groupBy(*HASHES).agg(F.min("doc").alias("owner"), F.max("doc").alias("last")))
     fresh = first
     for run in runs.runs():
-        fresh = fresh.join(run, ["high", "low"], "left_anti")
+        fresh = fresh.join(run.hint("merge"), HASHES, "left_anti")
     # What this batch doesn't own belongs to an earlier batch: no document of this one keeps it.
     if runs.runs():
-        fresh = stored(fresh, "new-lines")
-        old = first.join(fresh, ["high", "low"], "left_anti").select("high", "low", F.lit(None).cast(df.schema[doc_id].dataType).alias("owner"))
+        fresh = runs.store(fresh)
+        old = first.join(fresh.hint("merge"), HASHES, "left_anti").select("high", "low", F.lit(None).cast(df.schema[doc_id].dataType).alias("owner"))
         shared = fresh.where("owner <> last").select("high", "low", "owner").unionByName(old)
     else:
         shared = first.where("owner <> last").select("high", "low", "owner")
-    runs.add(_run(fresh))
+    runs.add(fresh.select(*HASHES, "owner"))
     # Repeated lines are few, and both sides are plain scans, so Spark splits the rows of a very common line.
     shared = stored(shared, "shared-lines")
-    repeated = lines.join(shared, ["high", "low"]).where(~F.col("doc").eqNullSafe(F.col("owner")))
+    repeated = lines.join(shared, HASHES).where(~F.col("doc").eqNullSafe(F.col("owner")))
     drops = repeated.groupBy(F.col("doc").alias("__doc")).agg(F.collect_set("at").alias("__drops"))
     joined = df.join(stored(drops, "dropped-lines"), F.col(doc_id) == F.col("__doc"), "left")
     joined = joined.withColumns({

@@ -41,5 +41,15 @@ def test_runs_stay_few(spark):
     assert [len(level) for level in runs.levels] == [2, 1]
 
 
+def test_runs_are_not_shuffled_again(spark):
+    runs = line_dedup.LineRuns()
+    hashed = spark.range(1000).selectExpr("xxhash64(id) high", "xxhash64(id, id) low", "id owner")
+    run, batch = runs.store(hashed.where("id % 2 = 0")), runs.store(hashed.where("id % 3 = 0"))
+    fresh = batch.join(run.hint("merge"), line_dedup.HASHES, "left_anti")
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    assert fresh.count() == 167 and not [t for t in spark.catalog.listTables() if t.name.startswith("line_run")]
+
+
 def test_empty_table(spark):
     assert line_dedup.dedup_in_batches(documents(spark, ["a", "b"]).limit(0)).collect() == []
