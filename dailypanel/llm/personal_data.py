@@ -87,18 +87,29 @@ _AT = rf"{_GAP}[(\[{{<]\s*(?:at|@)\s*[)\]}}>]\s*"
 _DOT = rf"{_GAP}[(\[{{<]\s*(?:dot|\.)\s*[)\]}}>]\s*"
 _HOST_DOT = re.compile(rf"{_DOT}|\s++dot\s++", re.IGNORECASE)
 _LABELS = r"[a-z0-9-]++(?:\.[a-z0-9-]++)*+"
-#: What the transducer rewrites: seven or more digits of which some are spelled, and at/dot words.  A bare "dot"
-#: counts in a host and between numbers, a bare "at" before a host with a disguised dot.
-#: None of them begins inside a word, where most tries are saved.
+#: The rest of a name with up to five more disguised dots, and the "at" that makes it one.
+_NAME_REST = (
+    rf"[a-z0-9._%+-]++(?:(?:{_HOST_DOT.pattern})[a-z0-9._%+-]++){{0,5}}+"
+    rf"(?:@|{_AT}|\s++at\s++{_LABELS}(?:{_HOST_DOT.pattern})[a-z0-9])"
+)
+#: One number of an address: up to three digits, each of which may be spelled.
+_PART = rf"(?:[0-9]{{1,3}}+|(?:{_NUMBER}|[0-9])(?:[\s-]+(?:{_NUMBER}|[0-9])){{0,2}})\b"
+#: Words before a bare "at" that tell where something is and are no mailbox.
+_PLACING = frozenset("met meet see look found find us me it is are was were be online live available hosted more here".split())
+#: What the transducer rewrites: seven or more digits of which some are spelled, numeric addresses, and at/dot words.
+#: A bare "dot" counts in a host, in a name before an "at" and between numbers, a bare "at" before a host with a
+#: disguised dot.  None of them begins inside a word, where most tries are saved.
 _DISGUISE = re.compile(
     rf"""(?!\B\w)(?:
     (?P<host>(?P<to>{_AT}|@|(?<=[a-z0-9_])\s++at\s++){_LABELS}(?:(?:{_HOST_DOT.pattern}){_LABELS})+)
     | (?P<at>{_AT})
-    | (?P<dot>{_DOT}|(?<=[0-9])\s++dot\s++(?=[0-9]))
+    | (?P<dot>{_DOT}|(?<=[0-9])\s++dot\s++(?=[0-9])|(?<=[a-z0-9_])\s++dot\s++(?={_NAME_REST}))
+    | (?P<ip>\b{_PART}(?:(?:\.|{_HOST_DOT.pattern}){_PART}){{3}})
     | (?P<digits>(?:\bplus\s+|\+\s*)?\b(?:{_NUMBER}|[0-9])(?:[\s-]+(?:{_NUMBER}|[0-9])\b){{6,}}))""",
     re.IGNORECASE | re.VERBOSE,
 )
-_SPELLED = re.compile(rf"\bplus\b|\+|{_NUMBER}|[0-9]", re.IGNORECASE)
+_SPELLED = re.compile(rf"\bplus\b|\+|dot|\.|{_NUMBER}|[0-9]", re.IGNORECASE)
+_LAST_WORD = re.compile(r"[a-z]+\Z", re.IGNORECASE)
 
 
 class Rewritten(NamedTuple):
@@ -138,6 +149,10 @@ def rewrite(text: str) -> Rewritten:
     done = 0
     text = text.translate(_LOOKALIKES)  # one character each, so positions stay
     for m in _DISGUISE.finditer(text):
+        if m["host"] and m["to"].strip().lower() == "at":
+            word = _LAST_WORD.search(text, max(m.start() - 12, 0), m.start())
+            if word and word[0].lower() in _PLACING:
+                continue
         emit(text[done : m.start()], done, m.start(), True)
         if m["host"]:
             emit("@", *m.span("to"), False)
@@ -153,7 +168,7 @@ def rewrite(text: str) -> Rewritten:
             emit(".", *m.span(), False)
         else:
             for word in _SPELLED.finditer(m[0]):
-                digit = {"plus": "+"}.get(word[0].lower()) or _NUMBERS.get(word[0].lower(), word[0])
+                digit = {"plus": "+", "dot": "."}.get(word[0].lower()) or _NUMBERS.get(word[0].lower(), word[0])
                 emit(digit, m.start() + word.start(), m.start() + word.end(), False)
         done = m.end()
     emit(text[done:], done, len(text), True)

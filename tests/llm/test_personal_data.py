@@ -47,6 +47,11 @@ def test_plain_spans_equal_the_patterns():
     ("email", "ann at example (dot) org"),
     ("ip", "192 dot 168 dot 0 dot 1"),
     ("email", "аnn@exаmple.org"),
+    ("email", "ann dot lee (at) example dot org"),
+    ("email", "ann dot b dot lee at example dot org"),
+    ("email", "ann dot lee@example.org"),
+    ("ip", "one nine two dot one six eight dot zero dot one"),
+    ("ip", "192 [dot] one six 8.0 dot one"),
     ("phone", "plus four four two zero seven nine four six oh nine five eight"),
     ("ip", "１９２.１６８.０.１"),
 ])
@@ -76,7 +81,7 @@ def plain_free(text):
 
 
 def test_prose_has_none():
-    for text in ["we met at noon, and dot com was young", "one two three go", "the dot on line 3 dot 4", prose(5, 400), "at (at) at"]:
+    for text in ["we met at noon, and dot com was young", "one two three go", "the dot on line 3 dot 4", "we met at example dot com", "one dot two dot three", prose(5, 400), "at (at) at"]:
         assert personal_data.all_spans(text)[1] == []
 
 
