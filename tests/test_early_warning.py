@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import random
 import statistics
+import time
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -126,3 +129,16 @@ def test_confirmed_surges_are_the_onsets(spark, odd_dir):
     assert got.where("confirmed").count() == waves.count()
     assert got.where(F.col("first_shown_at").isNull()).count() == 0
     assert detection.surge_detection_delay(raw.limit(0), waves.limit(0)).collect() == []
+
+
+def test_a_long_series_is_not_searched_anew_after_each_load():
+    """A made-up country that restates one of its 2,500 days 40,000 times."""
+    draw = np.random.default_rng(5)
+    held = pd.DataFrame({"day": range(2500), "loaded": 0, "cases": draw.integers(50, 60, 2500), "carried": True})
+    new = pd.DataFrame({"day": draw.integers(0, 2500, 40_000), "loaded": range(1, 40_001), "cases": draw.integers(50, 60, 40_000), "carried": False})
+    new.loc[39_999, ["day", "cases"]] = 1200, 5000
+    rows = pd.concat([held, new]).assign(iso_code="AAA").astype({"cases": "float64"})
+    began = time.process_time()
+    shown = detection._replay()(rows)
+    assert time.process_time() - began < 4
+    assert shown.values.tolist() == [["AAA", 1200, 40_000]]
