@@ -10,10 +10,13 @@ in their general proportions.
 All words and pairs of the learning texts are counted.  The filter holds those
 whose share of all tokens is at least 1 in ``HELD``: there cannot be more than
 twice ``HELD`` of them, which bounds what the workers receive, however large the
-collection is.  Rarer ones are as good as unseen in a model of that size.  The
-plain word model beside it needs exact counts of every word: frequent words are
-looked up in a bounded table, and the rest, of which none is frequent, are
-joined with the counts.
+collection is.  The rarer ones, about half of all pairs in a large collection,
+keep their exact counts.  For that the texts lie in blocks.  Each block sends the
+words and pairs that it has to where they are counted, and gets the counts of
+the rarer ones back in the same order, so that it receives only what its own
+texts need.  The plain word model beside it needs exact counts of every word:
+frequent words are looked up in a bounded table, the others' counts are sent back
+to the blocks too.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from __future__ import annotations
 import math
 from array import array
 from collections.abc import Iterator
-from itertools import pairwise
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +33,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dailypanel.llm.common import ship_library, stored, with_fields
+from dailypanel.llm.common import ship_library, stored
+from dailypanel.sources.storage import fresh_folder
 
 #: The filter holds words and pairs that make up at least one in this many tokens.
 HELD = 1 << 24
@@ -41,14 +45,20 @@ BASE = 1.5
 #: Bits of the filter for each entry, and bits that an entry sets in one 64-bit word: about 2 % of absent entries seem present.
 ENTRY_BITS = 12
 HASHES = 5
-#: The filter is built in this many parts.
+#: Words and pairs are counted, and the filter is built, in at least this many parts.
 SEGMENTS = 64
+#: Tokens for each of these parts in a large collection, to bound memory.
+SEGMENT_TOKENS = 1 << 20
 #: How often every context counts as seen with words in their general proportions.
 PRIOR = 200.0
 #: Remembered words of a task; dropped beyond this number, to bound memory.
 MAX_WORDS = 600_000
-#: Bytes of text that are scored at once, to bound memory.
-SLICE_BYTES = 1 << 22
+#: Bytes of text in a block, whose texts are counted and scored at once.
+BLOCK_BYTES = 1 << 23
+#: Blocks that a task reads in a large collection, on average.
+TASK_BLOCKS = 8
+#: Spark stores a table in no more buckets; beyond 6 TB of text, tasks read more blocks.
+MOST_BUCKETS = 100_000
 
 SEED = 42
 
@@ -69,7 +79,7 @@ class _Vocabulary(dict):
 _vocabulary = _Vocabulary()
 
 
-def read_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def read_tokens(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All words in lower case (A-Z only) as numbers, the hash of each number, and the tokens of each text.
 
     An end stands before the first text and after each.
@@ -118,7 +128,7 @@ class CountFilter:
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
         """The middle of each count's step; 0 for what the filter doesn't hold."""
-        segment = grams % np.uint64(SEGMENTS)
+        segment = grams % np.uint64(len(self.sizes))
         begins, sizes = self.begins[segment], self.sizes[segment]
         steps, left, step = np.zeros(len(grams), np.int64), np.arange(len(grams)), 0
         while len(left):
@@ -144,51 +154,134 @@ def _segment(key: tuple, rows: pa.Table, least: float) -> pa.Table:
     return pa.table({"segment": pa.array([key[0].as_py()], pa.int32()), "bits": pa.array([held.tobytes()])})
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """(gram, n, n_learned): tokens of all texts, and of those to learn from, by hash."""
+def in_blocks(df: DataFrame, text: str) -> DataFrame:
+    """``df`` stored with the tokens of each text and its block, which one task can read without a shuffle.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens, hashes, sizes = read_tokens(batch["text"])
-            learned = np.repeat(batch["learn"].to_numpy(zero_copy_only=False), sizes)
-            n, n_learned = (np.bincount(t, minlength=len(hashes)) for t in (tokens[1:], tokens[1:][learned]))
-            columns = [c[n > 0] for c in (hashes.view(np.int64), n, n_learned)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["gram", "n", "n_learned"])
+    Buckets need a table; its name is given up again, the files stay.
+    """
 
-    counted = docs.select("text", "learn").mapInArrow(count, "gram bigint, n bigint, n_learned bigint")
-    return counted.groupBy("gram").agg(F.sum("n").alias("n"), F.sum("n_learned").alias("n_learned"))
+    @F.arrow_udf("struct<block:bigint,tokens:bigint>")
+    def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        before = 0
+        for texts in batches:
+            sizes = pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64) + 1
+            ends = before + np.cumsum(sizes)
+            before += int(sizes.sum())
+            tokens = [len((t.as_py() or "").encode().split()) + 1 for t in texts]
+            yield pa.StructArray.from_arrays([pa.array((ends - sizes) // BLOCK_BYTES), pa.array(tokens, pa.int64())], ["block", "tokens"])
+
+    spark, name = df.sparkSession, f"text_blocks_{uuid4().hex}"
+    size = df.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), min(size // (TASK_BLOCKS * BLOCK_BYTES), MOST_BUCKETS))
+    measured = df.withColumn("__size", measure(F.col(text))).withColumns({
+        "__block": F.shiftleft(F.spark_partition_id().cast("bigint"), 32) + F.col("__size.block"),
+        "__tokens": F.col("__size.tokens"),
+    })
+    writer = measured.drop("__size").write.format("parquet").option("path", fresh_folder(spark, "text-blocks"))
+    writer.bucketBy(buckets, "__block").saveAsTable(name)
+    blocks = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return blocks
 
 
-def count_pairs(docs: DataFrame) -> DataFrame:
-    """(gram, n): pairs of neighbouring tokens in the texts to learn from, by hash."""
+def _dealt(grams: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different hashes by segment, then value, and the place of each of ``grams`` among them."""
+    found, at = np.unique(grams, return_inverse=True)
+    order = np.argsort((found % np.uint64(segments)).astype(np.min_scalar_type(segments - 1)), kind="stable")
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    return found[order], place[at]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens, hashes, _ = read_tokens(batch["text"])
-            pairs, n = np.unique(pair_hashes(hashes[tokens]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n)], ["gram", "n"])
 
-    return docs.where("learn").select("text").mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+def block_grams(texts: pa.ChunkedArray, segments: int) -> tuple[tuple, tuple, np.ndarray]:
+    """Different words and pairs of a block, each with the places of its tokens among them, and the tokens of each text."""
+    tokens, hashes, sizes = read_tokens(texts)
+    numbers = np.flatnonzero(np.bincount(tokens))
+    words, at = _dealt(hashes[numbers], segments)
+    place = np.zeros(len(hashes), np.int64)
+    place[numbers] = at
+    return (words, place[tokens]), _dealt(pair_hashes(hashes[tokens]), segments), sizes
 
 
-def build_filter(words: DataFrame, pairs: DataFrame, learned: int) -> CountFilter:
-    """The filter over counts of words and pairs among ``learned`` tokens."""
-    least = max(1.0, learned / HELD)
-    held = words.select("gram", F.col("n_learned").alias("n")).unionByName(pairs).where(F.col("n") >= F.lit(least))
-    # As unsigned numbers, the hashes are dealt by their lowest bits.
-    dealt = held.withColumn("segment", F.col("gram").bitwiseAND(F.lit(SEGMENTS - 1)).cast("int"))
-    parts = dealt.groupBy("segment").applyInArrow(lambda key, rows: _segment(key, rows, least), "segment int, bits binary")
-    found = {r["segment"]: bytes(r["bits"]) for r in parts.collect()}
-    return CountFilter([found.get(k, bytes(8)) for k in range(SEGMENTS)], least)
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values))
+
+
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
+
+
+def list_grams(blocks: DataFrame, text: str, segments: int) -> DataFrame:
+    """For each block and segment the hashes of its words and pairs, with their counts in the texts to learn from."""
+
+    def listed(key: tuple, rows: pa.Table) -> pa.Table:
+        (words, word_at), (pairs, pair_at), sizes = block_grams(rows[text], segments)
+        learned = np.repeat(rows["__learn"].to_numpy(), sizes)
+        columns = {"block": pa.array([key[0].as_py()] * segments, pa.int64()), "segment": pa.array(np.arange(segments, dtype=np.int32))}
+        for name, grams, at in (("word", words, word_at[1:]), ("pair", pairs, pair_at)):
+            dealt = np.bincount((grams % np.uint64(segments)).astype(np.int64), minlength=segments)
+            columns[f"{name}s"] = _lists(grams.view(np.int64), dealt)
+            columns[f"{name}_n"] = _lists(np.bincount(at[learned], minlength=len(grams)).astype(np.int32), dealt)
+        return pa.table(columns)
+
+    schema = "block bigint, segment int, words array<bigint>, word_n array<int>, pairs array<bigint>, pair_n array<int>"
+    return blocks.select("__block", "__learn", text).groupBy("__block").applyInArrow(listed, schema)
+
+
+def left_out(n: np.ndarray, least: float) -> np.ndarray:
+    """One more than each count that the filter leaves out; 0 where the filter is to be asked, always if it holds all that was seen."""
+    return np.where(n < least, n + 1, 0) if least > 1 else np.zeros_like(n)
+
+
+def count_grams(grams: DataFrame, segments: int, learned: int, least: float) -> DataFrame:
+    """Counts among all ``learned`` tokens, in the order in which each block listed its words and pairs.
+
+    ``words`` has the counts of words, 0 for frequent ones, and ``pairs`` what
+    the filter leaves out.  One more row for each segment, without a block, has
+    its part of the filter, its frequent words with their counts, and the number
+    of its different words.
+    """
+    frequent = max(1.0, learned / FREQUENT)
+
+    def totals(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        found, at = np.unique(grams, return_inverse=True)
+        total = np.bincount(at, weights=n, minlength=len(found)).astype(np.int64)
+        return found, total, total[at]
+
+    def counted(key: tuple, rows: pa.Table) -> pa.Table:
+        words, word_n, of_words = totals(_flat(rows["words"]), _flat(rows["word_n"]))
+        pairs, pair_n, of_pairs = totals(_flat(rows["pairs"]), _flat(rows["pair_n"]))
+        both = pa.table({"gram": np.append(words, pairs), "n": np.append(word_n, pair_n)})
+        held = both.filter(pc.greater_equal(both["n"], least))
+        often = word_n >= frequent
+        back = pa.table({
+            "block": rows["block"],
+            "segment": rows["segment"],
+            "words": _lists(np.where(of_words < frequent, of_words, 0), pc.list_value_length(rows["words"]).to_numpy()),
+            "pairs": _lists(left_out(of_pairs, least).astype(np.int32), pc.list_value_length(rows["pairs"]).to_numpy()),
+        })
+        own = pa.table({
+            "segment": pa.array([key[0].as_py()], pa.int32()),
+            "bits": _segment(key, held, least)["bits"] if len(held) else pa.array([bytes(8)]),
+            "frequent": _lists(words[often], [often.sum()]),
+            "frequent_n": _lists(word_n[often], [often.sum()]),
+            "distinct": pa.array([np.count_nonzero(word_n)], pa.int64()),
+        })
+        return pa.concat_tables([back, own], promote_options="default").select(names)
+
+    schema = "block bigint, segment int, words array<bigint>, pairs array<int>, "
+    schema += "bits binary, frequent array<bigint>, frequent_n array<bigint>, distinct bigint"
+    names = [column.split()[0] for column in schema.split(", ")]
+    return grams.repartition(segments // 4, "segment").groupBy("segment").applyInArrow(counted, schema)
 
 
 def score_texts(df: DataFrame, learn: str, text: str = "text") -> DataFrame:
     """``df`` with each whole text's log10 probability, learned from the rows whose boolean column ``learn`` is true.
 
     Adds n_tokens (words in lower case, and an end), n_known (tokens that the
-    learning texts have), learned_tokens (all tokens there), word_score (words
-    taken alone, with one added to each count) and score (the bigram model).
-    They replace columns of the same name.
+    learning texts have), word_score (words taken alone, with one added to each
+    count), score (the bigram model) and learned_tokens (all tokens of the
+    learning texts).  They replace columns of the same name.
 
     A null or empty text is just an end.  Every row is scored, repeated rows
     too, and repeated rows to learn from count each time; null in ``learn`` is
@@ -197,56 +290,48 @@ def score_texts(df: DataFrame, learn: str, text: str = "text") -> DataFrame:
     """
     ship_library(df.sparkSession)
     context = df.sparkSession.sparkContext
-    docs = df.select(F.col(text).alias("text"), F.coalesce(F.col(learn), F.lit(False)).alias("learn"))
-    words = stored(count_words(docs), "word-counts")
-    total, learned, distinct = (int(v or 0) for v in words.agg(F.sum("n"), F.sum("n_learned"), F.count_if(F.col("n_learned") > 0)).first())
-    frequent = F.col("n") * F.lit(FREQUENT) >= F.lit(total)
-    table = words.where(frequent).select("gram", "n_learned").toArrow()
-    order = np.argsort(known := table["gram"].to_numpy().view(np.uint64))
-    lookup = context.broadcast((known[order], table["n_learned"].to_numpy()[order]))
-    counts = context.broadcast(build_filter(words.where("n_learned > 0"), count_pairs(docs), learned))
-    scale = learned + distinct + 1
-
-    def scored(texts: pa.Array) -> pa.Array:
-        tokens, hashes, sizes = read_tokens(texts)
+    blocks = in_blocks(df.withColumn("__learn", F.coalesce(F.col(learn), F.lit(False))), text)
+    total, learned = (int(v or 0) for v in blocks.agg(F.sum("__tokens"), F.sum(F.when(F.col("__learn"), F.col("__tokens")))).first())
+    segments = max(SEGMENTS, 1 << (total // SEGMENT_TOKENS).bit_length())
+    least = max(1.0, learned / HELD)
+    counted = stored(count_grams(list_grams(blocks, text, segments), segments, learned, least), "gram-counts")
+    parts = counted.where("block IS NULL").select("segment", "bits", "frequent", "frequent_n", "distinct").orderBy("segment").toArrow()
+    counts = context.broadcast(CountFilter(parts["bits"].to_pylist() or [bytes(8)], least))
+    grams = _flat(parts["frequent"]).view(np.uint64)
+    order = np.argsort(grams)
+    lookup = context.broadcast((grams[order], _flat(parts["frequent_n"])[order]))
+    scale = learned + (pc.sum(parts["distinct"]).as_py() or 0) + 1
+
+    def modelled(grams: np.ndarray, rest: np.ndarray) -> np.ndarray:
+        """Counts for the bigram model: the filter's, or exact ones where it leaves them out."""
+        n = rest - 1.0
+        n[rest == 0] = counts.value.counts(grams[rest == 0])
+        return n
+
+    def scored(rows: pa.Table, back: pa.Table) -> pa.Table:
+        (words, which), (pairs, pair_at), sizes = block_grams(rows[text], segments)
         starts = np.cumsum(sizes) - sizes
-        words, which = np.unique(tokens, return_inverse=True)
-        words = hashes[words]
+        back = back.sort_by("segment")
+        exact = _flat(back["words"]).copy()
         grams, n = lookup.value
         at = np.searchsorted(grams, words)
         found = at < len(grams)
         found[found] = grams[at[found]] == words[found]
-        exact = np.zeros(len(words), np.int64)
         exact[found] = n[at[found]]
-        held = counts.value.counts(words)[which]
-        together = np.minimum(counts.value.counts(pair_hashes(hashes[tokens])), held[:-1])
+        held = modelled(words, left_out(exact, least))[which]
+        together = np.minimum(modelled(pairs, _flat(back["pairs"]))[pair_at], held[:-1])
         odds = (together + PRIOR * (held[1:] + 1) / scale) / (held[:-1] + PRIOR)
         which = which[1:]
-        rare = ~found[which]
-        ends = np.append(0, np.cumsum(np.add.reduceat(rare, starts, dtype=np.int64)))
         columns = {
             "n_tokens": pa.array(sizes),
             "n_known": pa.array(np.add.reduceat(exact[which] > 0, starts, dtype=np.int64)),
             "word_score": pa.array(np.add.reduceat(np.log10(exact + 1.0)[which], starts) - sizes * math.log10(scale)),
             "score": pa.array(np.add.reduceat(np.log10(odds), starts)),
-            "rare": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words[which[rare]].view(np.int64))),
+            "learned_tokens": pa.array(np.full(len(sizes), learned)),
         }
-        return pa.StructArray.from_arrays(list(columns.values()), list(columns))
-
-    @F.arrow_udf("struct<n_tokens:bigint,n_known:bigint,word_score:double,score:double,rare:array<bigint>>")
-    def score(texts: pa.Array) -> pa.Array:
-        sizes = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
-        cuts = np.flatnonzero(np.diff(sizes // SLICE_BYTES)) + 1
-        return pa.concat_arrays([scored(texts.slice(a, b - a)) for a, b in pairwise([0, *cuts.tolist(), len(texts)])])
-
-    rows = with_fields(df.withColumn("__row", F.monotonically_increasing_id()), score(F.col(text)))
-    rows = stored(rows, "scored-texts")
-    rest = words.where(~frequent & (F.col("n_learned") > 0)).select("gram", "n_learned")
-    seen = rows.select("__row", F.explode("rare").alias("gram")).join(rest, "gram")
-    seen = seen.groupBy("__row").agg(F.count("*").alias("__known"), F.sum(F.log10(F.col("n_learned") + 1)).alias("__score"))
-    whole = rows.join(seen, "__row", "left").withColumns({
-        "n_known": F.col("n_known") + F.coalesce("__known", F.lit(0)),
-        "word_score": F.col("word_score") + F.coalesce("__score", F.lit(0.0)),
-        "learned_tokens": F.lit(learned).cast("bigint"),
-    })
-    return whole.drop("__row", "__known", "__score", "rare")
+        return pa.table({name: columns[name] if name in columns else rows[name] for name in schema.names})
+
+    added = {"n_tokens": "bigint", "n_known": "bigint", "word_score": "double", "score": "double", "learned_tokens": "bigint"}
+    schema = df.withColumns({name: F.lit(None).cast(kind) for name, kind in added.items()}).schema
+    back = counted.where("block IS NOT NULL").select("block", "segment", "words", "pairs")
+    return blocks.groupBy("__block").cogroup(back.groupBy("block")).applyInArrow(scored, schema)

@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,29 @@ def test_likely_order_of_words_scores_higher(spark):
     assert all(r["score"] <= 0 for r in got.values())
 
 
+def pair_scores(rows):
+    """What the bigram model gives with exact counts of all words and pairs, by doc_id."""
+    texts = {doc_id: [b" ", *tokens(text)] for doc_id, text, _ in rows}
+    learned = [texts[doc_id] for doc_id, _, learn in rows if learn]
+    words = Counter(t for text in learned for t in text[1:])
+    pairs = Counter(p for text in learned for p in pairwise(text))
+    scale = words.total() + len(words) + 1
+    odds = lambda a, b: (min(pairs[a, b], words[a]) + lm_scoring.PRIOR * (words[b] + 1) / scale) / (words[a] + lm_scoring.PRIOR)
+    return {doc_id: sum(math.log10(odds(a, b)) for a, b in pairwise(text)) for doc_id, text in texts.items()}
+
+
+@pytest.mark.parametrize("frequent", [1 << 20, 30])
+def test_pairs_too_rare_for_the_filter_keep_their_counts(spark, monkeypatch, frequent):
+    monkeypatch.setattr(lm_scoring, "HELD", 1)  # the filter holds nothing
+    monkeypatch.setattr(lm_scoring, "FREQUENT", frequent)
+    monkeypatch.setattr(lm_scoring, "SEGMENT_TOKENS", 10)
+    monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 700)
+    rows = [(i, prose(i % 25, 40) if i % 9 else None, i % 4 > 0) for i in range(60)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, learn boolean").repartition(3)
+    got = {r["doc_id"]: r["score"] for r in lm_scoring.score_texts(df, "learn").collect()}
+    assert got == pytest.approx(pair_scores(rows), abs=1e-9)
+
+
 @pytest.mark.parametrize("least", [1.0, 7.3])
 def test_filter_tells_counts_within_a_step(least):
     rng = np.random.default_rng(1)
